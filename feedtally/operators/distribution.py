@@ -55,6 +55,8 @@ def distribution(
         F.avg(value).alias("mean"),
         F.stddev_pop(value).alias("stddev"),
     )
-    return stats.join(nearest_rank(kept, keys, value, percentiles), keys).select(
-        *keys, "count", "min", "max", "mean", "stddev", *percentiles
-    )
+    picks = nearest_rank(kept, keys, value, percentiles)
+    picks = picks.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)], *percentiles)
+    # Null-safe key match: a null group (say, an unparsable path) is a group too.
+    match = [F.col(k).eqNullSafe(F.col(f"__key{i}")) for i, k in enumerate(keys)]
+    return stats.join(picks, match).select(*keys, "count", "min", "max", "mean", "stddev", *percentiles)

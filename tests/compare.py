@@ -27,8 +27,10 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v, places):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.datetime64):
+        return None if np.isnat(v) else v.astype("datetime64[us]")
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -42,18 +44,18 @@ def _norm_value(v, places):
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
+        return v.to_datetime64().astype("datetime64[us]")
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x, places) for x in v)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
-        return pd.Timestamp(v).to_datetime64()
+        return pd.Timestamp(v).to_datetime64().astype("datetime64[us]")
     if hasattr(v, "hour") and hasattr(v, "isoformat") and not isinstance(v, str):
         t = pd.Timestamp(v)
         if t.tzinfo is not None:
             t = t.tz_convert("UTC").tz_localize(None)
-        return t.to_datetime64()
+        return t.to_datetime64().astype("datetime64[us]")
     return v
 
 
