@@ -45,17 +45,23 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("copies", F.col("rows") - F.col("lines"))
 
 
-def batch_watermarks(lines: DataFrame, delay: str | float = "60 seconds") -> DataFrame:
+def batch_watermarks(
+    lines: DataFrame, delay: str | float = "60 seconds", carried_us: int | None = None
+) -> DataFrame:
     """Per delivery batch, the largest receipt time of all earlier batches minus ``delay``.
 
-    One row per batch: the ordered pass runs over batch maxima only.
+    One row per batch: the ordered pass runs over batch maxima only, so its
+    single task holds as many rows as there are delivery batches, never the
+    lines themselves.  ``carried_us`` is the newest receipt time (epoch
+    microseconds) of batches seen before ``lines``, as a stream carries it
+    from one micro-batch to the next; the first batch ever has no watermark.
     """
     delay_us = int(round(seconds_of(delay) * 1_000_000))
-    per_batch = lines.groupBy("batch_no").agg(F.max("received_at").alias("__max"))
+    per_batch = lines.groupBy("batch_no").agg(F.max(F.unix_micros("received_at")).alias("__max"))
     earlier = F.max("__max").over(Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1))
-    return per_batch.select(
-        "batch_no", F.timestamp_micros(F.unix_micros(earlier) - delay_us).alias("watermark")
-    )
+    if carried_us is not None:
+        earlier = F.greatest(earlier, F.lit(int(carried_us)))
+    return per_batch.select("batch_no", F.timestamp_micros(earlier - delay_us).alias("watermark"))
 
 
 def late_line_audit(spark: SparkSession, root: str, delay: str = "60 seconds") -> DataFrame:

@@ -23,6 +23,10 @@ from pyspark.sql.types import (
 
 from feedtally.functions.timecols import MICROS_PER_SECOND, seconds_of
 from feedtally.operators.joins import broadcast_if_small
+from feedtally.operators.text import filter_non_blank, tokenize
+from feedtally.operators.windows import key_set_text, tumbling_keyed, window_label
+from feedtally.plans.feed_audit import batch_watermarks
+from feedtally.plans.lines import TOKENS_NONBLANK_SQL
 from feedtally.plans.requests import LOG_IV, LOG_KEY, PARAM, decode_requests
 from feedtally.sources.tables import (
     LINE_FEED,
@@ -36,7 +40,7 @@ from feedtally.sources.tables import (
 )
 from feedtally.streaming import state as st
 from feedtally.streaming.lines import DEFAULT_DELAY, line_stream, real_lines, token_stream
-from feedtally.streaming.sinks import latest_per_key, read_epochs, write_epoch
+from feedtally.streaming.sinks import latest_before, latest_per_key, read_epochs, write_epoch
 
 LINE_ORDER = ["batch_no", "received_at", "line_id", "pos"]
 TALLY_ORDER = ["batch_no", "received_at", "record_id"]
@@ -370,3 +374,165 @@ def line_feed_ingest(
 
 def read_clean_lines(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(LINE_FEED).parquet(f"{output}/lines")
+
+
+# ---------------------------------------------------------------- late lines
+
+WINDOW_COUNT = StructType(
+    [StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
+     StructField("word", StringType()), StructField("total", LongType())]
+)
+HIGH_MARK = StructType([StructField("high_us", LongType())])
+MAX_BATCHES_PER_TRIGGER = 100_000
+
+
+def stream_tumbling_late_drop(
+    spark: SparkSession, input_dir: str, output: str, checkpoint: str,
+    size: str = "10 seconds", delay: str = "60 seconds", files_per_trigger: int = 1,
+) -> None:
+    """Per-word tumbling window counts that leave out tokens behind their delivery batch's watermark.
+
+    A delivery batch's watermark is the newest receipt time of all earlier
+    batches minus ``delay`` (the first batch has none); a token whose window
+    ends at or before it is late and not counted.  A micro-batch may hold
+    several whole delivery batches: their watermarks come from the per-batch
+    maxima inside the micro-batch plus the high-water mark carried from earlier
+    micro-batches, so the result does not depend on how delivery batches are
+    grouped into micro-batches.  Redelivered copies are exact and travel in the
+    same delivery batch, so ``distinct`` inside the micro-batch removes them.
+
+    Each micro-batch writes its window counts as one epoch of ``output/counts``
+    and its new high-water mark as one epoch of ``output/marks``; a replayed
+    epoch is skipped, so a restart neither loses nor doubles a token.
+    :func:`read_late_drop_counts` sums the epochs per window and word.
+    """
+    counts, marks = f"{output}/counts", f"{output}/marks"
+    step_us = int(round(seconds_of(size) * MICROS_PER_SECOND))
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        prior = latest_before(spark, marks, epoch, HIGH_MARK)
+        carried = prior.first()[0] if prior is not None else None
+        lines = batch.where(F.col("line_id").isNotNull()).drop("sent_at").distinct().persist()
+        try:
+            watermarks = broadcast_if_small(batch_watermarks(lines, delay, carried), MAX_BATCHES_PER_TRIGGER)
+            tokens = tokenize(filter_non_blank(lines)).join(watermarks, "batch_no")
+            window_end = F.floor(F.unix_micros("received_at") / step_us) * step_us + step_us
+            kept = tokens.where(
+                F.col("watermark").isNull() | (window_end > F.unix_micros("watermark"))
+            )
+            write_epoch(tumbling_keyed(kept, "received_at", "word", size=size), counts, epoch)
+            newest = lines.agg(F.max(F.unix_micros("received_at"))).first()[0]
+            seen = [v for v in (carried, newest) if v is not None]
+            high = max(seen) if seen else None
+            write_epoch(spark.createDataFrame([(high,)], HIGH_MARK), marks, epoch)
+        finally:
+            lines.unpersist()
+
+    source = read_stream(spark, input_dir, LINE_FEED, files_per_trigger)
+    run_available_now(source.writeStream.foreachBatch(merge), checkpoint)
+
+
+# Reference SQL (DuckDB) for the late-drop counts over the whole table, with
+# the default 10-second windows and 60-second delay.
+LATE_DROP_TUMBLING_SQL = TOKENS_NONBLANK_SQL + """,
+per_batch AS (SELECT batch_no, max(received_at) AS mx FROM lines GROUP BY batch_no),
+marks AS (SELECT batch_no, max(mx) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 - INTERVAL 60 SECOND AS watermark FROM per_batch)
+SELECT make_timestamp(epoch_us(received_at) // 10000000 * 10000000) AS window_start,
+       make_timestamp(epoch_us(received_at) // 10000000 * 10000000 + 10000000) AS window_end,
+       word, count(*)::BIGINT AS total
+FROM tokens t JOIN marks m ON t.batch_no = m.batch_no
+WHERE m.watermark IS NULL OR epoch_us(received_at) // 10000000 * 10000000 + 10000000 > epoch_us(m.watermark)
+GROUP BY ALL"""
+
+
+def read_late_drop_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Counted tokens per window and word, summed over every committed micro-batch."""
+    return read_epochs(spark, f"{output}/counts", WINDOW_COUNT).groupBy(
+        "window_start", "window_end", "word"
+    ).agg(F.sum("total").alias("total"))
+
+
+# ---------------------------------------------------------------- five outputs from one read
+
+TOKEN_STAGE = StructType(
+    [StructField("line_id", LongType()), StructField("channel", StringType()),
+     StructField("received_at", TimestampType()), StructField("batch_no", LongType()),
+     StructField("pos", IntegerType()), StructField("word", StringType())]
+)
+WINDOW_KINDS = ("tumbling", "tumblingWindowAll", "session", "sessionWindowAll")
+
+
+def windowed_word_count_job(
+    spark: SparkSession, input_dir: str, output: str, checkpoint: str,
+    size: str = "10 seconds", keyed_gap: str = "3 seconds", global_gap: str = "5 seconds",
+    delay: str = DEFAULT_DELAY, files_per_trigger: int = 1,
+) -> None:
+    """The streaming word-count job: one read of the line stream feeds five outputs.
+
+    The line stream is read once: copies dropped, blank lines filtered and
+    tokenized into the stage ``output/tokens`` (an exactly-once file sink with
+    its own checkpoint).  Five queries consume the stage, each with its own
+    checkpoint below ``checkpoint``: running totals per token
+    (``output/running``), per-word and all-words tumbling windows of ``size``,
+    per-word sessions with ``keyed_gap`` and all-words sessions with
+    ``global_gap`` (``output/<kind>``).  Windows are written once, when the
+    watermark (``delay`` behind the newest receipt time) passes them.  Running
+    again on the same locations resumes every query where it stopped.
+
+    The stage is read without a per-trigger file limit, so each consumer
+    micro-batch holds whole stage micro-batches and running totals keep
+    arrival order.
+    """
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    stage = f"{output}/tokens"
+    tokens = token_stream(line_stream(spark, input_dir, delay, files_per_trigger))
+    run_available_now(_append_parquet(tokens, stage), f"{checkpoint}/tokens")
+
+    staged = spark.readStream.schema(TOKEN_STAGE).parquet(stage)
+    running = running_word_totals_stream(real_lines(staged))
+    run_available_now(_append_parquet(running, f"{output}/running"), f"{checkpoint}/running")
+
+    timed = staged.withWatermark("received_at", delay)
+    settings = {
+        "tumbling": {"size": size},
+        "tumblingWindowAll": {"size": size},
+        "session": {"gap": keyed_gap},
+        "sessionWindowAll": {"gap": global_gap},
+    }
+    for kind in WINDOW_KINDS:
+        out = window_aggregate(timed, kind, **settings[kind])
+        run_available_now(_append_parquet(out, f"{output}/{kind}"), f"{checkpoint}/{kind}")
+
+
+def read_windowed_word_count(spark: SparkSession, output: str) -> DataFrame:
+    """The five outputs of :func:`windowed_word_count_job` as one table told apart by ``kind``.
+
+    Columns: kind, line_id, pos, word, window_start, window_end, words, total,
+    label.  Columns a kind does not use are null; windows carry their text label.
+    """
+    def nulls(**types):
+        return [F.lit(None).cast(t).alias(n) for n, t in types.items()]
+
+    running = spark.read.parquet(f"{output}/running").select(
+        F.lit("running").alias("kind"), "line_id", "pos", "word",
+        *nulls(window_start="timestamp", window_end="timestamp", words="array<string>"),
+        "total", *nulls(label="string"),
+    )
+    parts = [running]
+    for kind in WINDOW_KINDS:
+        df = spark.read.parquet(f"{output}/{kind}")
+        keyed = "word" in df.columns
+        keys = F.col("word") if keyed else key_set_text(F.col("words"))
+        parts.append(df.select(
+            F.lit(kind).alias("kind"), *nulls(line_id="bigint", pos="int"),
+            (F.col("word") if keyed else F.lit(None).cast("string")).alias("word"),
+            "window_start", "window_end",
+            (F.lit(None).cast("array<string>") if keyed else F.col("words")).alias("words"),
+            "total",
+            window_label(kind, F.col("window_start"), F.col("window_end"), keys).alias("label"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

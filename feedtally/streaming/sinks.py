@@ -73,3 +73,23 @@ def latest_per_key(emissions: DataFrame, keys: list[str], epoch: str = "epoch")
     value_cols = [c for c in emissions.columns if c not in keys and c != epoch]
     latest = emissions.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(epoch)).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
+
+
+def _epoch_of(attempt_path: str) -> int:
+    return int(attempt_path.rstrip("/").split("/")[-2].split("=", 1)[1])
+
+
+def latest_before(spark: SparkSession, folder: str, epoch: int, schema) -> DataFrame | None:
+    """The committed rows of the newest epoch of ``folder`` below ``epoch``, or None.
+
+    Used for a small value carried from one micro-batch to the next (one row
+    per epoch); only folder names are listed and a single epoch is read.
+    """
+    found: dict[int, str] = {}
+    for path in committed_attempts(spark, folder):
+        n = _epoch_of(path)
+        if n < epoch and (n not in found or path < found[n]):
+            found[n] = path
+    if not found:
+        return None
+    return spark.read.schema(schema).parquet(found[max(found)])
