@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -144,21 +143,28 @@ RUNNING_LINE = StructType(
 )
 
 
-def running_word_totals_stream(tokens: DataFrame) -> DataFrame:
-    """Per token, its word's stored total so far (checkpointed per-word state)."""
-    return tokens.groupBy("word").applyInPandasWithState(
-        st.running_totals(LINE_ORDER, None, ["line_id", "pos", "word"]),
-        RUNNING_LINE, StructType([StructField("total", LongType())]), "append", GroupStateTimeout.NoTimeout,
+RUNNING_STATE = StructType(
+    [StructField("keys", ArrayType(StringType())), StructField("totals", ArrayType(LongType()))]
+)
+
+
+def running_word_totals_stream(tokens: DataFrame, buckets: int = st.STATE_BUCKETS) -> DataFrame:
+    """Per token, its word's stored total so far (checkpointed per-word state, grouped in hash buckets)."""
+    return tokens.withColumn("__bucket", st.hash_bucket(F.col("word"), buckets)).groupBy(
+        "__bucket"
+    ).applyInPandasWithState(
+        st.bucket_running_totals("word", LINE_ORDER, None, ["line_id", "pos", "word"]),
+        RUNNING_LINE, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout,
     )
 
 
 def stateful_word_count_job(
     spark: SparkSession, input_dir: str, output: str, checkpoint: str,
-    delay: str = DEFAULT_DELAY, files_per_trigger: int = 1,
+    delay: str = DEFAULT_DELAY, files_per_trigger: int = 1, buckets: int = st.STATE_BUCKETS,
 ) -> None:
     """Every token of every non-null line (no blank filter) with its word's running total."""
     tokens = token_stream(real_lines(line_stream(spark, input_dir, delay, files_per_trigger)), blank_filter=False)
-    run_available_now(_append_parquet(running_word_totals_stream(tokens), output), checkpoint)
+    run_available_now(_append_parquet(running_word_totals_stream(tokens, buckets), output), checkpoint)
 
 
 RUNNING_RECORD = StructType(
@@ -167,15 +173,18 @@ RUNNING_RECORD = StructType(
 
 
 def tally_running_totals_job(
-    spark: SparkSession, input_dir: str, output: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, input_dir: str, output: str, checkpoint: str, files_per_trigger: int = 1,
+    buckets: int = st.STATE_BUCKETS,
 ) -> None:
     """Every usable tally record with its word's 64-bit running total."""
     records = read_stream(spark, input_dir, TALLY_RECORDS, files_per_trigger).where(
         F.col("word").isNotNull() & F.col("count").isNotNull()
     )
-    out = records.groupBy("word").applyInPandasWithState(
-        st.running_totals(TALLY_ORDER, "count", ["record_id", "word"]),
-        RUNNING_RECORD, StructType([StructField("total", LongType())]), "append", GroupStateTimeout.NoTimeout,
+    out = records.withColumn("__bucket", st.hash_bucket(F.col("word"), buckets)).groupBy(
+        "__bucket"
+    ).applyInPandasWithState(
+        st.bucket_running_totals("word", TALLY_ORDER, "count", ["record_id", "word"]),
+        RUNNING_RECORD, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout,
     )
     run_available_now(_append_parquet(out, output), checkpoint)
 
@@ -212,13 +221,16 @@ FIRST_SIGHTING = StructType(
 
 def new_words_job(
     spark: SparkSession, input_dir: str, output: str, checkpoint: str,
-    delay: str = DEFAULT_DELAY, files_per_trigger: int = 1,
+    delay: str = DEFAULT_DELAY, files_per_trigger: int = 1, buckets: int = st.STATE_BUCKETS,
 ) -> None:
     """Report each word once, at the first delivery batch holding it; seen words live in checkpointed state."""
     tokens = token_stream(real_lines(line_stream(spark, input_dir, delay, files_per_trigger)))
-    out = tokens.select("word", "batch_no", "received_at").groupBy("word").applyInPandasWithState(
-        st.first_sightings("batch_no", "received_at"),
-        FIRST_SIGHTING, StructType([StructField("seen", BooleanType())]), "append", GroupStateTimeout.NoTimeout,
+    out = tokens.select(
+        "word", "batch_no", "received_at", st.hash_bucket(F.col("word"), buckets).alias("__bucket")
+    ).groupBy("__bucket").applyInPandasWithState(
+        st.bucket_first_sightings("word", "batch_no", "received_at"),
+        FIRST_SIGHTING, StructType([StructField("seen", ArrayType(StringType()))]), "append",
+        GroupStateTimeout.NoTimeout,
     )
     run_available_now(_append_parquet(out, output), checkpoint)
 
