@@ -76,10 +76,14 @@ def running_total(
     within = Window.partitionBy(*part).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    # A null-safe match infers no not-null filter on one side only, so both
+    # sides keep the same plan below the aggregate and share one shuffle.
+    renamed = offsets.select(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(part)], "__offset")
+    match = [F.col(c).eqNullSafe(F.col(f"__o{i}")) for i, c in enumerate(part)]
     return (
-        sliced.join(offsets, on=part, how="inner")
+        sliced.join(renamed, match, "inner")
         .withColumn(total, F.col("__offset") + F.sum(w).over(within))
-        .drop("__offset", *slice_names)
+        .drop("__offset", *slice_names, *[f"__o{i}" for i in range(len(part))])
     )
 
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from feedtally.functions.timecols import floor_time, millis_between, seconds_of, utc_day
 from feedtally.operators.counting import keyed_sum
 from feedtally.operators.distribution import nearest_rank
-from feedtally.plans.lines import TOKENS_NONBLANK_SQL, line_tokens, received_lines, word_count
+from feedtally.plans.lines import (
+    ORDER_COLUMNS,
+    TIMED_COLUMNS,
+    TOKENS_NONBLANK_SQL,
+    line_tokens,
+    received_lines,
+    word_count,
+)
 from feedtally.session import checkpoint_root
 from feedtally.sources.tables import read_table
 
@@ -80,7 +87,7 @@ def late_line_audit(spark: SparkSession, root: str, delay: str = "60 seconds") -
 
 def new_words_per_batch(spark: SparkSession, root: str) -> DataFrame:
     """Each word at the first delivery batch holding one of its tokens."""
-    tokens = line_tokens(spark, root)
+    tokens = line_tokens(spark, root, columns=ORDER_COLUMNS)
     per_batch = tokens.groupBy("word", "batch_no").agg(
         F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("first_batch_tokens")
     )
@@ -97,7 +104,7 @@ def new_words_per_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_words_per_hour(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct words per UTC hour (relative standard deviation ``rsd``)."""
-    tokens = line_tokens(spark, root).select("received_at", "word")
+    tokens = line_tokens(spark, root, columns=TIMED_COLUMNS).select("received_at", "word")
     return tokens.groupBy(floor_time(F.col("received_at"), 3600).alias("hour")).agg(
         F.approx_count_distinct("word", rsd).alias("distinct_words")
     )

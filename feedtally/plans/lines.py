@@ -29,9 +29,19 @@ def received_lines(spark: SparkSession, root: str, columns=LINE_COLUMNS) -> Data
     return unique_rows(read_table(spark, root, "line_feed"), columns)
 
 
-def line_tokens(spark: SparkSession, root: str, blank_filter: bool = True) -> DataFrame:
-    """Tokens ``(line_id, channel, received_at, batch_no, pos, word)`` of the received lines."""
-    lines = received_lines(spark, root)
+ORDER_COLUMNS = ["line_id", "received_at", "batch_no", "line"]
+TIMED_COLUMNS = ["line_id", "received_at", "line"]
+
+
+def line_tokens(
+    spark: SparkSession, root: str, blank_filter: bool = True, columns=LINE_COLUMNS
+) -> DataFrame:
+    """Tokens of the received lines: ``columns`` other than ``line``, then ``pos`` and ``word``.
+
+    Copies are exact, so de-duplicating over ``line_id`` plus only the columns
+    a job needs is as correct as over all of them and shuffles less.
+    """
+    lines = received_lines(spark, root, columns)
     if blank_filter:
         lines = filter_non_blank(lines)
     return tokenize(lines)
@@ -67,14 +77,14 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
 def running_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per token of the non-blank lines, its word's count so far in arrival order."""
     return running_total(
-        line_tokens(spark, root), "word", ARRIVAL_ORDER, arrival_slices()
+        line_tokens(spark, root, columns=ORDER_COLUMNS), "word", ARRIVAL_ORDER, arrival_slices()
     ).select("line_id", "pos", "word", "total")
 
 
 def bounded_word_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running totals over all non-null lines with no blank filter."""
     return running_total(
-        line_tokens(spark, root, blank_filter=False), "word", ARRIVAL_ORDER, arrival_slices()
+        line_tokens(spark, root, blank_filter=False, columns=ORDER_COLUMNS), "word", ARRIVAL_ORDER, arrival_slices()
     ).select("line_id", "pos", "word", "total")
 
 

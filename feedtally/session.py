@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,3 +30,22 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         spark.conf.set("spark.checkpoint.dir", fallback)
     return checkpoint_root(spark)
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` into the session's checkpoint folder when one is set.
+
+    For an intermediate result that a plan reads more than once: without it,
+    each reader recomputes ``df`` from the source tables.  The checkpoint is
+    reliable (it survives the loss of executors).  Streaming frames, and
+    sessions without a checkpoint folder, get ``df`` back unchanged, which is
+    slower but gives the same rows.
+    """
+    spark = df.sparkSession
+    if df.isStreaming or not (
+        spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    ):
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    return df.checkpoint(eager=True)
