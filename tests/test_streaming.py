@@ -160,3 +160,28 @@ def test_windowed_job_totals_add_up(spark, scratch_dir, kind):
     else:
         assert result.agg({"total": "sum"}).first()[0] == tokens
         assert result.where("label IS NULL").count() == 0
+
+
+def test_live_clock_windows_fire_every_token_once(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from feedtally.sources.tables import read_stream
+    from feedtally.streaming import live
+
+    inp, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    deliver(spark, inp, FIRST, LINE_FEED, 1_700_000_000)
+    deliver(spark, inp, SECOND, LINE_FEED, 1_700_000_100)
+    lines = read_stream(spark, inp, LINE_FEED, files_per_trigger=1).select("line")
+    live.live_clock_word_count_job(spark, lines, out, cp, size="2 seconds", keyed_gap="1 second",
+                                   global_gap="1 second", trigger="500 milliseconds")
+    fired = spark.read.parquet(out)
+    tokens = sum(len(split_java(r[5])) for r in FIRST + SECOND if r[5] is not None and r[5].strip() != "")
+    totals = {r.kind: r.t for r in fired.groupBy("kind").agg(F.sum("total").alias("t")).collect()}
+    assert totals == {k: tokens for k in live.KINDS}
+    tumbling = fired.where("kind LIKE 'tumbling%'")
+    assert tumbling.where("window_end - window_start != INTERVAL 2 SECONDS").count() == 0
+    keyed = fired.where("kind IN ('tumbling', 'session')")
+    assert keyed.where("word IS NULL OR words IS NOT NULL").count() == 0
+    overall = fired.where("kind IN ('tumblingWindowAll', 'sessionWindowAll')")
+    assert overall.where("word IS NOT NULL OR size(words) = 0").count() == 0
+    assert fired.where("label IS NULL OR NOT startswith(label, kind || '_[')").count() == 0
