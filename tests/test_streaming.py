@@ -185,3 +185,19 @@ def test_live_clock_windows_fire_every_token_once(spark, scratch_dir):
     overall = fired.where("kind IN ('tumblingWindowAll', 'sessionWindowAll')")
     assert overall.where("word IS NOT NULL OR size(words) = 0").count() == 0
     assert fired.where("label IS NULL OR NOT startswith(label, kind || '_[')").count() == 0
+
+
+def test_late_drop_matches_reference_sql_on_a_replayed_table(spark, scratch_dir, sf0001):
+    from feedtally.sources.tables import read_table
+    from tests.compare import assert_same_rows, duck
+
+    inp, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    feed = read_table(spark, sf0001, "line_feed")
+    bounds = [r[0] for r in feed.select("batch_no").distinct().orderBy("batch_no").collect()]
+    cuts = [bounds[len(bounds) * i // 3] for i in range(3)] + [bounds[-1] + 1]
+    for i in range(3):
+        part = feed.where((feed.batch_no >= cuts[i]) & (feed.batch_no < cuts[i + 1])).collect()
+        deliver(spark, inp, part, LINE_FEED, 1_700_000_000 + 100 * i)
+        jobs.stream_tumbling_late_drop(spark, inp, out, cp)  # one run per delivery: stop and restart
+    got = jobs.read_late_drop_counts(spark, out).select("window_start", "window_end", "word", "total")
+    assert_same_rows(got, duck(sf0001), jobs.LATE_DROP_TUMBLING_SQL)
