@@ -20,7 +20,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from feedtally.functions.timecols import MICROS_PER_SECOND, seconds_of
+from feedtally.functions.text import is_non_blank, split_tokens
+from feedtally.functions.timecols import MICROS_PER_SECOND, millis_between, seconds_of
 from feedtally.operators.joins import broadcast_if_small
 from feedtally.operators.text import filter_non_blank, tokenize
 from feedtally.operators.windows import key_set_text, tumbling_keyed, window_label
@@ -64,30 +65,32 @@ def _append_parquet(df: DataFrame, output: str):
 # ---------------------------------------------------------------- word totals
 
 
-def word_total_updates(tokens: DataFrame) -> DataFrame:
-    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+def word_total_updates(tokens: DataFrame, keys=("word",)) -> DataFrame:
+    return tokens.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
 
 
 def stream_word_count(
     spark: SparkSession, input_dir: str, output: str, checkpoint: str,
-    delay: str = DEFAULT_DELAY, files_per_trigger: int = 1,
+    delay: str = DEFAULT_DELAY, files_per_trigger: int = 1, keys=("word",),
 ) -> None:
-    """Keep word totals current; each micro-batch writes the totals it changed."""
+    """Keep token totals per ``keys`` current; each micro-batch writes the totals it changed.
+
+    ``keys`` is ``("word",)`` for word totals or, say, ``("channel", "word")``
+    for totals per sender channel.
+    """
     tokens = token_stream(real_lines(line_stream(spark, input_dir, delay, files_per_trigger)))
     writer = (
-        word_total_updates(tokens)
+        word_total_updates(tokens, keys)
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, epoch: write_epoch(df, output, epoch))
     )
     run_available_now(writer, checkpoint)
 
 
-WORD_TOTAL = StructType([StructField("word", StringType()), StructField("total", LongType())])
-
-
-def read_word_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Latest emitted total of every word."""
-    return latest_per_key(read_epochs(spark, output, WORD_TOTAL), ["word"])
+def read_word_totals(spark: SparkSession, output: str, keys=("word",)) -> DataFrame:
+    """Latest emitted total of every key."""
+    schema = StructType([*[StructField(k, StringType()) for k in keys], StructField("total", LongType())])
+    return latest_per_key(read_epochs(spark, output, schema), list(keys))
 
 
 # ---------------------------------------------------------------- windows
@@ -135,6 +138,29 @@ def stream_windows(
     run_available_now(_append_parquet(window_aggregate(tokens, kind, size, gap), output), checkpoint)
 
 
+def stream_channel_sessions(
+    spark: SparkSession, input_dir: str, output: str, checkpoint: str,
+    gap: str = "3 seconds", delay: str = DEFAULT_DELAY, files_per_trigger: int = 1,
+) -> None:
+    """Activity sessions of each sender channel on the line stream, each written once when it closes.
+
+    Every received line counts, blank ones too, with its number of tokens (0
+    for a blank line); a session ends after ``gap`` without a line from its
+    channel.  Output: channel, session_start, session_end, lines, tokens.
+    """
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    lines = line_stream(spark, input_dir, delay, files_per_trigger)
+    tokens = F.when(is_non_blank(F.col("line")), F.size(split_tokens(F.col("line")))).otherwise(0)
+    out = (
+        lines.select("channel", "received_at", tokens.cast("long").alias("__tokens"))
+        .groupBy(F.session_window("received_at", _duration(gap)).alias("w"), "channel")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("__tokens").alias("tokens"))
+        .select("channel", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"),
+                "lines", "tokens")
+    )
+    run_available_now(_append_parquet(out, output), checkpoint)
+
+
 # ---------------------------------------------------------------- keyed state
 
 RUNNING_LINE = StructType(
@@ -398,28 +424,23 @@ HIGH_MARK = StructType([StructField("high_us", LongType())])
 MAX_BATCHES_PER_TRIGGER = 100_000
 
 
-def stream_tumbling_late_drop(
-    spark: SparkSession, input_dir: str, output: str, checkpoint: str,
-    size: str = "10 seconds", delay: str = "60 seconds", files_per_trigger: int = 1,
+def with_batch_watermarks(
+    spark: SparkSession, input_dir: str, marks: str, checkpoint: str, handle,
+    delay: str = "60 seconds", files_per_trigger: int = 1,
 ) -> None:
-    """Per-word tumbling window counts that leave out tokens behind their delivery batch's watermark.
-
-    A delivery batch's watermark is the newest receipt time of all earlier
-    batches minus ``delay`` (the first batch has none); a token whose window
-    ends at or before it is late and not counted.  A micro-batch may hold
-    several whole delivery batches: their watermarks come from the per-batch
-    maxima inside the micro-batch plus the high-water mark carried from earlier
-    micro-batches, so the result does not depend on how delivery batches are
-    grouped into micro-batches.  Redelivered copies are exact and travel in the
-    same delivery batch, so ``distinct`` inside the micro-batch removes them.
-
-    Each micro-batch writes its window counts as one epoch of ``output/counts``
-    and its new high-water mark as one epoch of ``output/marks``; a replayed
-    epoch is skipped, so a restart neither loses nor doubles a token.
-    :func:`read_late_drop_counts` sums the epochs per window and word.
+    """Run ``handle(lines, watermarks, epoch)`` on every micro-batch of a line stream.
+
+    ``lines`` are the micro-batch's lines, copies removed; ``watermarks`` has
+    one row per delivery batch: ``batch_no`` and its ``watermark``, the newest
+    receipt time of all earlier batches minus ``delay`` (null for the first
+    batch).  A micro-batch may hold several whole delivery batches: their
+    watermarks come from the per-batch maxima inside the micro-batch plus the
+    high-water mark carried from earlier micro-batches (one row per epoch in
+    ``marks``), so results do not depend on how delivery batches are grouped
+    into micro-batches.  Redelivered copies are exact and travel in the same
+    delivery batch, so ``distinct`` inside the micro-batch removes them.
+    ``handle`` should write with :func:`write_epoch`, so a replayed epoch is skipped.
     """
-    counts, marks = f"{output}/counts", f"{output}/marks"
-    step_us = int(round(seconds_of(size) * MICROS_PER_SECOND))
 
     def merge(batch: DataFrame, epoch: int) -> None:
         prior = latest_before(spark, marks, epoch, HIGH_MARK)
@@ -427,16 +448,10 @@ def stream_tumbling_late_drop(
         lines = batch.where(F.col("line_id").isNotNull()).drop("sent_at").distinct().persist()
         try:
             watermarks = broadcast_if_small(batch_watermarks(lines, delay, carried), MAX_BATCHES_PER_TRIGGER)
-            tokens = tokenize(filter_non_blank(lines)).join(watermarks, "batch_no")
-            window_end = F.floor(F.unix_micros("received_at") / step_us) * step_us + step_us
-            kept = tokens.where(
-                F.col("watermark").isNull() | (window_end > F.unix_micros("watermark"))
-            )
-            write_epoch(tumbling_keyed(kept, "received_at", "word", size=size), counts, epoch)
+            handle(lines, watermarks, epoch)
             newest = lines.agg(F.max(F.unix_micros("received_at"))).first()[0]
             seen = [v for v in (carried, newest) if v is not None]
-            high = max(seen) if seen else None
-            write_epoch(spark.createDataFrame([(high,)], HIGH_MARK), marks, epoch)
+            write_epoch(spark.createDataFrame([(max(seen) if seen else None,)], HIGH_MARK), marks, epoch)
         finally:
             lines.unpersist()
 
@@ -444,6 +459,60 @@ def stream_tumbling_late_drop(
     run_available_now(source.writeStream.foreachBatch(merge), checkpoint)
 
 
+def stream_tumbling_late_drop(
+    spark: SparkSession, input_dir: str, output: str, checkpoint: str,
+    size: str = "10 seconds", delay: str = "60 seconds", files_per_trigger: int = 1,
+) -> None:
+    """Per-word tumbling window counts that leave out tokens behind their delivery batch's watermark.
+
+    A token whose window ends at or before its delivery batch's watermark
+    (:func:`with_batch_watermarks`) is late and not counted.  Each micro-batch
+    writes its window counts as one epoch of ``output/counts``;
+    :func:`read_late_drop_counts` sums the epochs per window and word.
+    """
+    step_us = int(round(seconds_of(size) * MICROS_PER_SECOND))
+
+    def handle(lines: DataFrame, watermarks: DataFrame, epoch: int) -> None:
+        tokens = tokenize(filter_non_blank(lines)).join(watermarks, "batch_no")
+        window_end = F.floor(F.unix_micros("received_at") / step_us) * step_us + step_us
+        kept = tokens.where(F.col("watermark").isNull() | (window_end > F.unix_micros("watermark")))
+        write_epoch(tumbling_keyed(kept, "received_at", "word", size=size), f"{output}/counts", epoch)
+
+    with_batch_watermarks(spark, input_dir, f"{output}/marks", checkpoint, handle, delay, files_per_trigger)
+
+
+def stream_late_line_audit(
+    spark: SparkSession, input_dir: str, output: str, checkpoint: str,
+    delay: str = "60 seconds", files_per_trigger: int = 1,
+) -> None:
+    """List each line received before its delivery batch's watermark, as its batch arrives.
+
+    Each micro-batch appends its late lines (line_id, channel, batch_no,
+    received_at, watermark, behind_ms) as one epoch of ``output/late``.
+    """
+
+    def handle(lines: DataFrame, watermarks: DataFrame, epoch: int) -> None:
+        late = lines.join(watermarks, "batch_no").where(F.col("received_at") < F.col("watermark")).select(
+            "line_id", "channel", "batch_no", "received_at", "watermark",
+            millis_between(F.col("watermark"), F.col("received_at")).alias("behind_ms"),
+        )
+        write_epoch(late, f"{output}/late", epoch)
+
+    with_batch_watermarks(spark, input_dir, f"{output}/marks", checkpoint, handle, delay, files_per_trigger)
+
+
+LATE_LINE = StructType(
+    [StructField("line_id", LongType()), StructField("channel", StringType()), StructField("batch_no", LongType()),
+     StructField("received_at", TimestampType()), StructField("watermark", TimestampType()),
+     StructField("behind_ms", LongType())]
+)
+
+
+def read_late_lines(spark: SparkSession, output: str) -> DataFrame:
+    """Every late line listed by :func:`stream_late_line_audit`."""
+    return read_epochs(spark, f"{output}/late", LATE_LINE).drop("epoch")
+
+
 # Reference SQL (DuckDB) for the late-drop counts over the whole table, with
 # the default 10-second windows and 60-second delay.
 LATE_DROP_TUMBLING_SQL = TOKENS_NONBLANK_SQL + """,

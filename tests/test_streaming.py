@@ -201,3 +201,18 @@ def test_late_drop_matches_reference_sql_on_a_replayed_table(spark, scratch_dir,
         jobs.stream_tumbling_late_drop(spark, inp, out, cp)  # one run per delivery: stop and restart
     got = jobs.read_late_drop_counts(spark, out).select("window_start", "window_end", "word", "total")
     assert_same_rows(got, duck(sf0001), jobs.LATE_DROP_TUMBLING_SQL)
+
+
+def test_late_line_audit_lists_lines_behind_their_batch_watermark(spark, scratch_dir):
+    inp, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    b1 = [line(1, 100.0, 1, "x"), line(2, 5.0, 1, "y")]
+    b2 = [line(3, 25.0, 2, "x"), line(4, 35.0, 2, ""), line(5, 41.0, 2, "x y"), line(6, 200.0, 2, "z")]
+    b3 = [line(7, 139.0, 3, None), line(8, 150.0, 3, "x"), line(7, 139.0, 3, None)]
+    deliver(spark, inp, b1, LINE_FEED, 1_700_000_000)
+    jobs.stream_late_line_audit(spark, inp, out, cp)
+    deliver(spark, inp, b2 + b3, LINE_FEED, 1_700_000_100)
+    jobs.stream_late_line_audit(spark, inp, out, cp)
+    got = {r.line_id: (r.batch_no, r.behind_ms) for r in jobs.read_late_lines(spark, out).collect()}
+    # Watermarks: batch 2 at 100 - 60 = 40 s, batch 3 at 200 - 60 = 140 s; blank
+    # and null lines are lines too, and the repeated line 7 is listed once.
+    assert got == {3: (2, 15_000), 4: (2, 5_000), 7: (3, 1_000)}
