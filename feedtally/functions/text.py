@@ -33,3 +33,13 @@ def split_tokens(line: Column) -> Column:
         .when(trimmed == "", F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, " ", -1))
     )
+
+
+def pair_record(key: Column, count: Column) -> Column:
+    """A (key, count) pair printed as a tuple record: ``(aa,3)``."""
+    return F.concat(F.lit("("), key, F.lit(","), count.cast("string"), F.lit(")"))
+
+
+def bean_record(key: Column, count: Column) -> Column:
+    """A (word, count) pair printed as a bean record: ``WordCount{word='aa', count=3}``."""
+    return F.concat(F.lit("WordCount{word='"), key, F.lit("', count="), count.cast("string"), F.lit("}"))

@@ -50,3 +50,18 @@ def tokenize(
 def mark_units(df: DataFrame, count: str = "count") -> DataFrame:
     """Attach the unit weight 1 (64-bit) to every token."""
     return df.withColumn(count, F.lit(1).cast("long"))
+
+
+def split_lines(
+    df: DataFrame, text: str = "text", line_no: str = "line_no", line: str = "line", keep: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per line of a text column, split on ``\\n``, with its 0-based number.
+
+    A bounded text (a document, a file's contents) becomes rows of lines that
+    the line jobs take.  A trailing newline leaves a last empty line; a null
+    text gives no rows.  ``keep`` lists the columns carried to each line
+    (default: all but ``text``).
+    """
+    if keep is None:
+        keep = [c for c in df.columns if c != text]
+    return df.select(*keep, F.posexplode(F.split(F.col(text), "\n", -1)).alias(line_no, line))

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedtally.functions.text import bean_record, pair_record
 from feedtally.functions.timecols import floor_time, millis_between, seconds_of, utc_day
 from feedtally.operators.counting import keyed_sum
 from feedtally.operators.distribution import nearest_rank
@@ -121,11 +122,10 @@ def approx_top_words(spark: SparkSession, root: str, share: float = 0.0045) -> D
     return counts.where(F.col("total") >= F.lit(share) * n).select("word", F.col("total").alias("estimate"))
 
 
-def word_count_records(spark: SparkSession, root: str) -> DataFrame:
-    """Final word counts as printed records ``(word,total)``."""
-    return word_count(spark, root).select(
-        "word", F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("total").cast("string"), F.lit(")")).alias("record")
-    )
+def word_count_records(spark: SparkSession, root: str, style: str = "pair") -> DataFrame:
+    """Final word counts as printed records: ``(word,total)`` or, with ``style="bean"``, ``WordCount{word='w', count=n}``."""
+    fmt = {"pair": pair_record, "bean": bean_record}[style]
+    return word_count(spark, root).select("word", fmt(F.col("word"), F.col("total")).alias("record"))
 
 
 def write_records(records: DataFrame, folder: str) -> None:
