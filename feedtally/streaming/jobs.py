@@ -52,10 +52,17 @@ def _duration(value: str | float) -> str:
 
 def run_available_now(writer, checkpoint: str) -> None:
     """Start a stream writer on ``checkpoint``, process everything available, and wait."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    run_all_available_now([(writer, checkpoint)])
+
+
+def run_all_available_now(writers) -> None:
+    """Start every ``(writer, checkpoint)`` at once, each processing what is available, and wait for all."""
+    queries = [w.option("checkpointLocation", cp).trigger(availableNow=True).start() for w, cp in writers]
+    for query in queries:
+        query.awaitTermination()
+    failed = [q.exception() for q in queries if q.exception() is not None]
+    if failed:
+        raise RuntimeError(f"streaming query failed: {failed[0]}")
 
 
 def _append_parquet(df: DataFrame, output: str):
@@ -553,8 +560,8 @@ def windowed_word_count_job(
 
     The line stream is read once: copies dropped, blank lines filtered and
     tokenized into the stage ``output/tokens`` (an exactly-once file sink with
-    its own checkpoint).  Five queries consume the stage, each with its own
-    checkpoint below ``checkpoint``: running totals per token
+    its own checkpoint).  Five queries consume the stage concurrently, each
+    with its own checkpoint below ``checkpoint``: running totals per token
     (``output/running``), per-word and all-words tumbling windows of ``size``,
     per-word sessions with ``keyed_gap`` and all-words sessions with
     ``global_gap`` (``output/<kind>``).  Windows are written once, when the
@@ -572,7 +579,7 @@ def windowed_word_count_job(
 
     staged = spark.readStream.schema(TOKEN_STAGE).parquet(stage)
     running = running_word_totals_stream(real_lines(staged))
-    run_available_now(_append_parquet(running, f"{output}/running"), f"{checkpoint}/running")
+    consumers = [(_append_parquet(running, f"{output}/running"), f"{checkpoint}/running")]
 
     timed = staged.withWatermark("received_at", delay)
     settings = {
@@ -583,7 +590,8 @@ def windowed_word_count_job(
     }
     for kind in WINDOW_KINDS:
         out = window_aggregate(timed, kind, **settings[kind])
-        run_available_now(_append_parquet(out, f"{output}/{kind}"), f"{checkpoint}/{kind}")
+        consumers.append((_append_parquet(out, f"{output}/{kind}"), f"{checkpoint}/{kind}"))
+    run_all_available_now(consumers)
 
 
 def read_windowed_word_count(spark: SparkSession, output: str) -> DataFrame:
