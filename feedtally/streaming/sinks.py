@@ -79,12 +79,30 @@ def _epoch_of(attempt_path: str) -> int:
     return int(attempt_path.rstrip("/").split("/")[-2].split("=", 1)[1])
 
 
+def _committed_attempt(spark: SparkSession, folder: str, epoch: int) -> str | None:
+    fs, p = _fs(spark, f"{folder}/epoch={epoch}")
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    done = sorted(
+        a.getPath().toString() for a in fs.listStatus(p)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+    )
+    return done[0] if done else None
+
+
 def latest_before(spark: SparkSession, folder: str, epoch: int, schema) -> DataFrame | None:
     """The committed rows of the newest epoch of ``folder`` below ``epoch``, or None.
 
     Used for a small value carried from one micro-batch to the next (one row
-    per epoch); only folder names are listed and a single epoch is read.
+    per epoch).  Micro-batch ids run consecutively, so epoch ``epoch - 1`` is
+    read directly; only when it is missing are the epoch folders listed.
     """
+    if epoch <= 0:
+        return None
+    direct = _committed_attempt(spark, folder, epoch - 1)
+    if direct is not None:
+        return spark.read.schema(schema).parquet(direct)
     found: dict[int, str] = {}
     for path in committed_attempts(spark, folder):
         n = _epoch_of(path)
