@@ -44,6 +44,7 @@ def running_total(
     slices: Sequence[Column],
     weight: str | None = None,
     total: str = "total",
+    key_total: str | None = None,
 ) -> DataFrame:
     """Per key, the sum of ``weight`` over the rows up to and including each row.
 
@@ -53,7 +54,8 @@ def running_total(
     offset by the totals of the key's earlier slices, so a key holding a third
     of all rows is still spread over as many tasks as it has slices.  The
     offsets come from a per-(key, slice) aggregate whose size is bounded by the
-    number of slices, not by the number of rows.
+    number of slices, not by the number of rows.  With ``key_total`` each row
+    also gets its key's sum over all rows, taken from the same aggregate.
     """
     keys = _cols(keys)
     slice_names = [f"__slice{i}" for i in range(len(slices))]
@@ -62,6 +64,7 @@ def running_total(
     w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
 
     per_slice = sliced.groupBy(*part).agg(F.sum(w).alias("__slice_total"))
+    extra = [F.sum("__slice_total").over(Window.partitionBy(*keys)).alias(key_total)] if key_total else []
     offsets = per_slice.select(
         *part,
         F.coalesce(
@@ -72,13 +75,16 @@ def running_total(
             ),
             F.lit(0),
         ).alias("__offset"),
+        *extra,
     )
     within = Window.partitionBy(*part).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     # A null-safe match infers no not-null filter on one side only, so both
     # sides keep the same plan below the aggregate and share one shuffle.
-    renamed = offsets.select(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(part)], "__offset")
+    renamed = offsets.select(
+        *[F.col(c).alias(f"__o{i}") for i, c in enumerate(part)], "__offset", *([key_total] if key_total else [])
+    )
     match = [F.col(c).eqNullSafe(F.col(f"__o{i}")) for i, c in enumerate(part)]
     return (
         sliced.join(renamed, match, "inner")
