@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -58,14 +58,20 @@ def write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
 
 
 def read_epochs(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All committed epochs of ``folder`` with an ``epoch`` column, one attempt per epoch."""
-    if not committed_attempts(spark, folder):
+    """All committed epochs of ``folder`` with an ``epoch`` column, one attempt per epoch.
+
+    The attempt to read is chosen from the folder listing (the first committed
+    one of each epoch), so only those files are scanned.
+    """
+    chosen: dict[int, str] = {}
+    for path in committed_attempts(spark, folder):
+        n = _epoch_of(path)
+        if n not in chosen or path < chosen[n]:
+            chosen[n] = path
+    if not chosen:
         return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("long"))
-    rows = spark.read.schema(schema).option("basePath", folder).parquet(folder)
-    first = F.min("attempt").over(Window.partitionBy("epoch"))
-    return rows.withColumn("__first", first).where(F.col("attempt") == F.col("__first")).drop(
-        "attempt", "__first"
-    ).withColumn("epoch", F.col("epoch").cast("long"))
+    rows = spark.read.schema(schema).option("basePath", folder).parquet(*sorted(chosen.values()))
+    return rows.drop("attempt").withColumn("epoch", F.col("epoch").cast("long"))
 
 
 def latest_per_key(emissions: DataFrame, keys: list[str], epoch: str = "epoch") -> DataFrame:
