@@ -40,7 +40,7 @@ from feedtally.sources.tables import (
 )
 from feedtally.streaming import state as st
 from feedtally.streaming.lines import DEFAULT_DELAY, line_stream, real_lines, token_stream
-from feedtally.streaming.sinks import latest_before, latest_per_key, read_epochs, write_epoch
+from feedtally.streaming.sinks import epoch_committed, latest_before, latest_per_key, read_epochs, write_epoch
 
 LINE_ORDER = ["batch_no", "received_at", "line_id", "pos"]
 TALLY_ORDER = ["batch_no", "received_at", "record_id"]
@@ -382,21 +382,30 @@ def land_line_files(
 ) -> None:
     """Append rows of delivery files whose columns and types match the declared schema to ``landing``.
 
-    A file that differs is not read (the file-path filter prunes it from the
-    scan); its path and the mismatch go to ``rejected``.  A micro-batch
-    replayed after a failure may land its rows twice; the de-duplication
-    downstream removes such exact copies.
+    Each micro-batch collects only its file paths, compares every file's
+    footer with the declaration, and reads the conforming files with the
+    declared schema; a file that differs is never decoded, and its path and
+    the mismatch go to ``rejected``.  A landed micro-batch leaves a marker
+    (``landing/_epochs``), so a replay of it lands nothing; only a failure
+    between the landing and its marker can land rows twice, and the
+    de-duplication downstream removes such exact copies.
     """
     raw = read_stream(spark, input_dir, LINE_FEED, files_per_trigger).select(
-        "*", F.col("_metadata.file_path").alias("__file")
+        F.col("_metadata.file_path").alias("__file")
     )
+    markers = f"{landing}/_epochs"
 
     def land(batch: DataFrame, epoch: int) -> None:
-        files = [r[0] for r in batch.select("__file").distinct().collect()]
+        if epoch_committed(spark, markers, epoch):
+            return
+        files = sorted(r[0] for r in batch.distinct().collect())
         bad = {f: why for f in files if (why := _conforming(spark, f, LINE_FEED)) is not None}
         if bad:
             write_epoch(spark.createDataFrame(sorted(bad.items()), "file string, reason string"), rejected, epoch)
-        batch.where(~F.col("__file").isin(list(bad))).drop("__file").write.mode("append").parquet(landing)
+        good = [f for f in files if f not in bad]
+        if good:
+            spark.read.schema(LINE_FEED).parquet(*good).write.mode("append").parquet(landing)
+        write_epoch(spark.createDataFrame([(len(good), len(bad))], "landed int, rejected int"), markers, epoch)
 
     run_available_now(raw.writeStream.foreachBatch(land), checkpoint)
 

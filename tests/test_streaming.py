@@ -216,3 +216,24 @@ def test_late_line_audit_lists_lines_behind_their_batch_watermark(spark, scratch
     # Watermarks: batch 2 at 100 - 60 = 40 s, batch 3 at 200 - 60 = 140 s; blank
     # and null lines are lines too, and the repeated line 7 is listed once.
     assert got == {3: (2, 15_000), 4: (2, 5_000), 7: (3, 1_000)}
+
+
+def test_ingest_rejects_files_of_another_shape(spark, scratch_dir):
+    inp, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    deliver(spark, inp, FIRST, LINE_FEED, 1_700_000_000)
+    # Made-up bad deliveries: line_id written as text, and a file without the line column.
+    wrong_type = [("6", "c1", at(11.0), at(11.0), 2, "a  a")]
+    deliver(spark, inp, wrong_type,
+            "line_id string, channel string, sent_at timestamp, received_at timestamp, batch_no long, line string",
+            1_700_000_050)
+    missing = [(7, "c1", at(1.2), at(1.2), 2)]
+    deliver(spark, inp, missing,
+            "line_id long, channel string, sent_at timestamp, received_at timestamp, batch_no long", 1_700_000_060)
+    deliver(spark, inp, SECOND, LINE_FEED, 1_700_000_100)
+    jobs.line_feed_ingest(spark, inp, out, cp)
+    jobs.line_feed_ingest(spark, inp, out, cp)  # nothing new: nothing doubled
+    clean = jobs.read_clean_lines(spark, out)
+    assert sorted(r.line_id for r in clean.collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
+    assert {r.line_id: r.line for r in clean.collect()}[6] == "a  a"
+    rejected = spark.read.parquet(f"{out}/rejected").collect()
+    assert len(rejected) == 2 and all("differ from the declared" in r.reason for r in rejected)
