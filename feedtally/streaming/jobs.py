@@ -227,20 +227,24 @@ BATCH_ROW = StructType(
      StructField("total", LongType()), StructField("first_record_id", LongType())]
 )
 BATCH_STATE = StructType(
-    [StructField("emitted", LongType()), StructField("pending_ids", ArrayType(LongType())),
-     StructField("pending_weights", ArrayType(LongType()))]
+    [StructField("keys", ArrayType(StringType())), StructField("emitted", ArrayType(LongType())),
+     StructField("pending_ids", ArrayType(ArrayType(LongType()))),
+     StructField("pending_weights", ArrayType(ArrayType(LongType())))]
 )
 
 
 def stream_count_batches(
-    spark: SparkSession, input_dir: str, output: str, checkpoint: str, n: int = 3, files_per_trigger: int = 1
+    spark: SparkSession, input_dir: str, output: str, checkpoint: str, n: int = 3, files_per_trigger: int = 1,
+    buckets: int = st.STATE_BUCKETS,
 ) -> None:
     """Emit each word's batches of ``n`` records once they are complete; partial batches stay in state."""
     records = read_stream(spark, input_dir, TALLY_RECORDS, files_per_trigger).where(
         F.col("word").isNotNull() & F.col("count").isNotNull()
     )
-    out = records.groupBy("word").applyInPandasWithState(
-        st.count_batches(TALLY_ORDER, "count", "record_id", n),
+    out = records.withColumn("__bucket", st.hash_bucket(F.col("word"), buckets)).groupBy(
+        "__bucket"
+    ).applyInPandasWithState(
+        st.bucket_count_batches("word", TALLY_ORDER, "count", "record_id", n),
         BATCH_ROW, BATCH_STATE, "append", GroupStateTimeout.NoTimeout,
     )
     run_available_now(_append_parquet(out, output), checkpoint)

@@ -237,3 +237,18 @@ def test_ingest_rejects_files_of_another_shape(spark, scratch_dir):
     assert {r.line_id: r.line for r in clean.collect()}[6] == "a  a"
     rejected = spark.read.parquet(f"{out}/rejected").collect()
     assert len(rejected) == 2 and all("differ from the declared" in r.reason for r in rejected)
+
+
+def test_count_batches_emit_complete_batches_across_restarts(spark, scratch_dir):
+    inp, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    first = [(i, at(i), 1, "w", i) for i in range(1, 5)] + [(10, at(1), 1, "v", 7), (11, at(2), 1, None, 1)]
+    second = [(i, at(i), 2, "w", i) for i in range(5, 8)] + [(12, at(9), 2, "v", None), (13, at(9), 2, "v", 2)]
+    deliver(spark, inp, first, TALLY_RECORDS, 1_700_000_000)
+    jobs.stream_count_batches(spark, inp, out, cp)
+    deliver(spark, inp, second, TALLY_RECORDS, 1_700_000_100)
+    jobs.stream_count_batches(spark, inp, out, cp)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select(
+        "word", "batch_index", "size", "total", "first_record_id").collect())
+    # w: records 1-3 and 4-6 make two batches (the second completes after the
+    # restart); record 7 waits.  v has two usable records: no batch yet.
+    assert got == [("w", 0, 3, 6, 1), ("w", 1, 3, 15, 4)]
