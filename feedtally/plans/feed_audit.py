@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.text import bean_record, pair_record
 from feedtally.functions.timecols import floor_time, millis_between, seconds_of, utc_day
-from feedtally.operators.counting import keyed_sum
 from feedtally.operators.distribution import nearest_rank
 from feedtally.plans.lines import (
     ORDER_COLUMNS,

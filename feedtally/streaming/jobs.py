@@ -31,7 +31,6 @@ from feedtally.plans.requests import LOG_IV, LOG_KEY, PARAM, decode_requests
 from feedtally.sources.tables import (
     LINE_FEED,
     METRIC_POINTS,
-    NODE_SETTINGS,
     REQUEST_LOG,
     TALLY_RECORDS,
     SchemaMismatch,
