@@ -10,6 +10,7 @@ its last value.  They are per-row helpers; grouping and output stay in Spark.
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
@@ -62,8 +63,6 @@ _NUMBER_TEXT = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 
 def _as_int(value) -> int | None:
-    import re
-
     if isinstance(value, _Number) or (isinstance(value, str) and re.fullmatch(_NUMBER_TEXT, value)):
         try:
             number = int(Decimal(value))
