@@ -47,10 +47,13 @@ def millis_between(later: Column, earlier: Column) -> Column:
 def clock_label(ts: Column) -> Column:
     """UTC wall-clock time of ``ts`` as ``HH:mm:ss.SSS``."""
     ms = F.pmod(F.floor(F.unix_micros(ts) / 1000), F.lit(86_400_000))
-    return F.format_string(
-        "%02d:%02d:%02d.%03d",
-        (ms / 3_600_000).cast("int"),
-        (F.pmod(ms, F.lit(3_600_000)) / 60_000).cast("int"),
-        (F.pmod(ms, F.lit(60_000)) / 1000).cast("int"),
-        F.pmod(ms, F.lit(1000)).cast("int"),
+
+    def part(value: Column, width: int) -> Column:
+        return F.lpad(value.cast("int").cast("string"), width, "0")
+
+    return F.concat(
+        part(ms / 3_600_000, 2), F.lit(":"),
+        part(F.pmod(ms, F.lit(3_600_000)) / 60_000, 2), F.lit(":"),
+        part(F.pmod(ms, F.lit(60_000)) / 1000, 2), F.lit("."),
+        part(F.pmod(ms, F.lit(1000)), 3),
     )
