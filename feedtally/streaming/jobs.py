@@ -167,6 +167,26 @@ def stream_channel_sessions(
     run_available_now(_append_parquet(out, output), checkpoint)
 
 
+def stream_tally_tumbling_weighted(
+    spark: SparkSession, input_dir: str, output: str, checkpoint: str,
+    size: str = "10 seconds", delay: str = DEFAULT_DELAY, files_per_trigger: int = 1,
+) -> None:
+    """Weighted per-word tumbling windows of the record stream, each written once when it closes.
+
+    Records with a null word or count are skipped.  Output: window_start,
+    window_end, word, total (64-bit sum of count) and records.  To close the
+    last windows of a finite replay, deliver :func:`record_end_marker`.
+    """
+    records = read_stream(spark, input_dir, TALLY_RECORDS, files_per_trigger).withWatermark("received_at", delay)
+    usable = records.where(F.col("word").isNotNull() & F.col("count").isNotNull())
+    out = (
+        usable.groupBy(F.window("received_at", _duration(size)).alias("w"), "word")
+        .agg(F.sum(F.col("count").cast("long")).alias("total"), F.count(F.lit(1)).alias("records"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "total", "records")
+    )
+    run_available_now(_append_parquet(out, output), checkpoint)
+
+
 # ---------------------------------------------------------------- keyed state
 
 RUNNING_LINE = StructType(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators.text import filter_non_blank, tokenize
-from feedtally.sources.tables import LINE_FEED, read_stream
+from feedtally.sources.tables import LINE_FEED, TALLY_RECORDS, read_stream
 
 DEFAULT_DELAY = "1 hour"
 END_TIME = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
@@ -22,6 +22,15 @@ def end_marker(spark: SparkSession) -> DataFrame:
     )
 
 
+def record_end_marker(spark: SparkSession) -> DataFrame:
+    """The end-of-input marker of a record stream: a null ``record_id``, a far-future time and weight 0.
+
+    It carries a word and a count so that filters on those columns, which
+    Spark may push below the watermark, keep it.
+    """
+    return spark.createDataFrame([(None, END_TIME, None, END_TEXT, 0)], TALLY_RECORDS)
+
+
 def line_stream(
     spark: SparkSession,
     folder: str,
