@@ -252,3 +252,21 @@ def test_count_batches_emit_complete_batches_across_restarts(spark, scratch_dir)
     # w: records 1-3 and 4-6 make two batches (the second completes after the
     # restart); record 7 waits.  v has two usable records: no batch yet.
     assert got == [("w", 0, 3, 6, 1), ("w", 1, 3, 15, 4)]
+
+
+def test_weighted_record_windows_close_at_end_marker(spark, scratch_dir):
+    from feedtally.streaming.lines import record_end_marker
+
+    inp, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    big = 2**31 - 1
+    first = [(1, at(1), 1, "w", big), (2, at(2), 1, "w", big), (3, at(3), 1, None, 5), (4, at(4), 1, "v", None)]
+    second = [(5, at(12), 2, "w", -3), (6, at(5), 2, "v", 2)]
+    deliver(spark, inp, first, TALLY_RECORDS, 1_700_000_000)
+    jobs.stream_tally_tumbling_weighted(spark, inp, out, cp)
+    deliver(spark, inp, second, TALLY_RECORDS, 1_700_000_100)
+    jobs.stream_tally_tumbling_weighted(spark, inp, out, cp)
+    record_end_marker(spark).coalesce(1).write.mode("append").parquet(inp)
+    jobs.stream_tally_tumbling_weighted(spark, inp, out, cp)
+    got = {(int(r.window_start.timestamp() - T0.timestamp()), r.word): (r.total, r.records)
+           for r in spark.read.parquet(out).collect()}
+    assert got == {(0, "w"): (2 * big, 2), (0, "v"): (2, 1), (10, "w"): (-3, 1)}
