@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedtally.llm import bpe, language, secrets
+from feedtally.llm.decontamination import contaminated
+from feedtally.llm.exact_duplicates import exact_duplicates
 from feedtally.llm.near_duplicates import near_duplicates
+from feedtally.session import checkpoint_root
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +22,58 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 85 % alike."""
     return near_duplicates(table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text, looked up in a new digest index."""
+    found = exact_duplicates(table(spark, folder, "documents"), f"text_digests_{uuid.uuid4().hex}")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts, and digests of the ids and of the decoded text, of every document."""
+    tokenizer = bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return bpe.decode(bpe.encode(table(spark, folder, "documents"), tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts per kind, all spans, and a digest of the basic ones."""
+    documents = table(spark, folder, "documents").select(F.col("doc_id").alias("path"), "text")
+    found = secrets.scan_versions(documents, f"{checkpoint_root(spark)}/secret-ledger-{uuid.uuid4().hex}")
+    basic = [rule.kind for rule in (secrets.ASSIGN, secrets.ACCESS, secrets.HEX)]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.select(
+        F.col("path").alias("doc_id"),
+        *map(count, basic),
+        F.sha2(joined(F.filter("findings", lambda x: x["kind"].isin(basic))), 256).alias("base_sha256"),
+        joined(F.col("findings")).alias("spans"),
+    )
+
+
+def _remainder(of: int) -> Column:
+    """A fixed fold number of each document."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; one document in three is held out from training."""
+    documents = table(spark, folder, "documents")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    model = language.train(documents.where(~held_out))
+    return language.predict(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or nearly so."""
+    return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
