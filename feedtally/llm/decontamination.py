@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -79,18 +81,24 @@ def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
-class Items:
+class Items(NamedTuple):
     """A block of benchmark items, with the pieces that a match must keep whole."""
 
-    def __init__(self, ids: list[int], words: list[np.ndarray], similarity: float):
-        self.ids, self.words = ids, words
-        self.edits = [int(len(w) * (1 - similarity) + 1e-9) for w in words]
+    ids: list[int]
+    words: list[np.ndarray]
+    edits: list[int]
+    #: By number of words, then by hash: the items with this piece, and where it stands in them.
+    pieces: dict[int, dict[int, list[tuple[int, int]]]]
+
+    @classmethod
+    def cut(cls, ids: list[int], words: list[np.ndarray], similarity: float) -> Items:
+        most = [int(len(w) * (1 - similarity) + 1e-9) for w in words]
         pieces: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
-        for item, (sequence, edits) in enumerate(zip(words, self.edits)):
+        for item, (sequence, edits) in enumerate(zip(words, most)):
             width = len(sequence) // (edits + 1)
             for at in range(0, width * (edits + 1), width) if width else ():
                 pieces[width][int(shingles(sequence[at : at + width], width)[0])].append((item, at))
-        self.pieces = {width: dict(found) for width, found in pieces.items()}
+        return cls(ids, words, most, {width: dict(found) for width, found in pieces.items()})
 
     def find(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """``(text, item, edits, end)`` for every text and item that match; ``end`` is a word number."""
@@ -140,23 +148,47 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
 
     The benchmark is taken in blocks of bounded size, each compared with all documents.
     """
+    return reduce(DataFrame.unionAll, [_search(documents, items) for items in _blocks(benchmark, similarity)])
+
+
+def decontaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``documents``, all columns kept, in which ``contaminated`` finds no item."""
+    for items in _blocks(benchmark, similarity):
+        documents = _clean(documents, items)
+    return documents
+
+
+def _blocks(benchmark: DataFrame, similarity: float) -> Iterator[Items]:
+    """The benchmark's items, ``BLOCK_ITEMS`` at a time; one empty block if there are none."""
     rows = benchmark.select("item_id", "text").where("text is not null").toLocalIterator()
-    found = None
-    while (block := list(islice(rows, BLOCK_ITEMS))) or found is None:
+    block = list(islice(rows, BLOCK_ITEMS))
+    while True:
         words, first = plain_words(pa.array([r["text"] for r in block], pa.string()))
-        hits = _search(documents, Items([r["item_id"] for r in block], np.split(words, first[1:-1]) if block else [], similarity))
-        found = hits if found is None else found.unionAll(hits)
+        yield Items.cut([r["item_id"] for r in block], np.split(words, first[1:-1]) if block else [], similarity)
+        block = list(islice(rows, BLOCK_ITEMS))
         if not block:
-            break
-    return found
+            return
+
+
+def _clean(documents: DataFrame, items: Items) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(items))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Items(*shared.value)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                keep = np.ones(part.num_rows, bool)
+                keep[[hit[0] for hit in block.find(*plain_words(part.column("text")))]] = False
+                yield part.filter(pa.array(keep))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def _search(documents: DataFrame, items: Items) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast((items.ids, items.words, items.edits, items.pieces))
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(items))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = Items([], [], 1.0)
-        block.ids, block.words, block.edits, block.pieces = shared.value
+        block = Items(*shared.value)
         for batch in batches:
             for part in slices(batch, "text"):
                 hits = list(block.find(*plain_words(part.column("text"))))

@@ -162,6 +162,13 @@ def calibrated_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(min(grid, key=lambda t: -np.log(softmax(scores / t)[right] + 1e-12).mean()))
 
 
+def _guess(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
+    chances = model.probabilities(np.array([_vector(c, model.idf) for c in gram_counts(texts)]))
+    known = [has_letter(t) for t in texts.to_pylist()]
+    named = [model.languages[b] if k else "und" for b, k in zip(chances.argmax(axis=1), known)]
+    return named, np.where(known, chances.max(axis=1), 1.0)
+
+
 def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (its calibrated probability) of every whole text.
 
@@ -171,18 +178,24 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = part.column("text")
-                vectors = np.array([_vector(c, model.idf) for c in gram_counts(texts)])
-                chances = model.probabilities(vectors)
-                best = chances.argmax(axis=1)
-                known = [has_letter(t) for t in texts.to_pylist()]
+                named, score = _guess(part.column("text"), model)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        pa.array([model.languages[b] if k else "und" for b, k in zip(best, known)], pa.string()),
-                        pa.array(np.where(known, chances.max(axis=1), 1.0)),
-                    ],
-                    ["doc_id", "lang_pred", "score"],
+                    [part.column("doc_id"), pa.array(named, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
                 )
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def in_known_language(documents: DataFrame, model: LanguageModel, least_score: float = 0.4) -> DataFrame:
+    """The rows of ``documents``, all columns kept, whose language the model can name.
+
+    Rows that ``predict`` calls ``und``, or scores below ``least_score``, are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                named, score = _guess(part.column("text"), model)
+                yield part.filter(pa.array((np.array(named) != "und") & (score >= least_score)))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -8,9 +8,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm import bpe, language, secrets
+from feedtally.llm import bpe, language, secrets, toxicity
 from feedtally.llm.decontamination import contaminated
 from feedtally.llm.exact_duplicates import exact_duplicates
+from feedtally.llm.line_overlap import without_repeated_passages
 from feedtally.llm.near_duplicates import near_duplicates
 from feedtally.session import checkpoint_root
 
@@ -77,3 +78,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or nearly so."""
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; one document in five is held out from training."""
+    documents = table(spark, folder, "documents")
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    model = toxicity.train(documents, table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, with passages that an earlier document holds cut from its text."""
+    return without_repeated_passages(table(spark, folder, "documents"))
