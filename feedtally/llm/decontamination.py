@@ -121,6 +121,8 @@ class Items(NamedTuple):
             low, high = int(first[owner]), int(first[owner + 1])
             text = np.concatenate([words[low:high], np.zeros(len(sequence), np.uint64)])
             places = sorted({p - low for s in starts for p in range(s - edits, s + edits + 1) if low <= p < high})
+            if not places:
+                continue
             windows = text[np.add.outer(places, np.arange(len(sequence)))]
             close = np.array(places)[collides(sequence, windows)]
             if len(close):
