@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.llm.components import components
+from feedtally.llm.rare_prefixes import keyed_by_rare_prefixes
 from feedtally.llm.scratch import saved
 from feedtally.llm.words import mix, shingles, slices, word_hashes
 
@@ -138,6 +139,25 @@ def _confirmed(shingle_words: int, percent: int):
     return run
 
 
+def _across_components(keyed: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` on opposite sides of a key that lie in different components.
+
+    Within a key only members outside its largest component look for partners.
+    """
+    largest = (
+        keyed.groupBy("key", "component").agg(F.count("*").alias("n"))
+        .groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"))
+        .where("parts > 1").select("key", F.col("most.component").alias("largest"))
+    )
+    split = saved(keyed.join(largest, "key"))
+    others = split.select("key", (-F.col("side")).alias("side"), F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
+    return (
+        split.where("component != largest").join(others, ["key", "side"]).where("component != other_component")
+        .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -153,7 +173,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     Classes that share a band are linked in two rounds.  First each is compared with the smallest
     class in the band, which joins up large groups at a cost of one pair per member.  Then classes
-    that still lie in different components of a band are compared with each other, so that no link
+    in bands that still hold several components are keyed by their rarest shingles
+    (``rare_prefixes``), and compared where they share a key across components, so that no link
     between components is lost.
     """
     texts = documents.select("doc_id", "text")
@@ -194,19 +215,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    split = (
-        placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-        .groupBy("band").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
-        .where("parts > 1").select("band", F.col("largest.component").alias("largest"))
-    )
-    apart = saved(placed.join(split, "band"))
-    others = apart.select("band", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-    bridges = (
-        apart.where("component != largest").join(others, "band").where("component != other_component")
-        .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "anti")
-    )
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = saved(placed.join(split.select("band"), "band").select("doc_id", "component").distinct())
+    keyed = saved(keyed_by_rare_prefixes(saved(texts.join(apart, "doc_id")), shingle_words, percent / 100))
+    bridges = saved(_across_components(keyed).join(stars, ["a", "b"], "anti"))
     groups = components(links.unionByName(confirmed(bridges)))
 
     named = saved(
