@@ -13,6 +13,7 @@ from feedtally.llm.decontamination import contaminated
 from feedtally.llm.exact_duplicates import exact_duplicates
 from feedtally.llm.line_overlap import without_repeated_passages
 from feedtally.llm.near_duplicates import near_duplicates
+from feedtally.llm.pitman_yor import corpus_log_probabilities
 from feedtally.session import checkpoint_root
 
 
@@ -93,3 +94,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, with passages that an earlier document holds cut from its text."""
     return without_repeated_passages(table(spark, folder, "documents"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document; one document in seven is held out from training."""
+    held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
+    scored = corpus_log_probabilities(table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learn")))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
