@@ -139,10 +139,11 @@ def _confirmed(shingle_words: int, percent: int):
     return run
 
 
-def _across_components(keyed: DataFrame) -> DataFrame:
+def _across_components(keyed: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(a, b)`` on opposite sides of a key that lie in different components.
 
-    Within a key only members outside its largest component look for partners.
+    Within a key only members outside its largest component look for partners, and only pairs whose
+    sets can still overlap enough from this key on are made.
     """
     largest = (
         keyed.groupBy("key", "component").agg(F.count("*").alias("n"))
@@ -150,9 +151,14 @@ def _across_components(keyed: DataFrame) -> DataFrame:
         .where("parts > 1").select("key", F.col("most.component").alias("largest"))
     )
     split = saved(keyed.join(largest, "key"))
-    others = split.select("key", (-F.col("side")).alias("side"), F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
+    others = split.select(
+        F.col("key").alias("_key"), (-F.col("side")).alias("_side"), F.col("left").alias("other_left"), F.col("size").alias("other_size"),
+        F.col("doc_id").alias("other"), F.col("component").alias("other_component"),
+    )
+    enough = F.least("left", "other_left") + 1e-6 >= (F.col("size") + F.col("other_size")) * (threshold / (1 + threshold))
     return (
-        split.where("component != largest").join(others, ["key", "side"]).where("component != other_component")
+        split.where("component != largest")
+        .join(others, (F.col("key") == F.col("_key")) & (F.col("side") == F.col("_side")) & (F.col("component") != F.col("other_component")) & enough)
         .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
         .distinct()
     )
@@ -218,7 +224,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = saved(placed.join(split.select("band"), "band").select("doc_id", "component").distinct())
     keyed = saved(keyed_by_rare_prefixes(saved(texts.join(apart, "doc_id")), shingle_words, percent / 100))
-    bridges = saved(_across_components(keyed).join(stars, ["a", "b"], "anti"))
+    bridges = saved(_across_components(keyed, percent / 100).join(stars, ["a", "b"], "anti"))
     groups = components(links.unionByName(confirmed(bridges)))
 
     named = saved(
