@@ -18,7 +18,7 @@ def exact_duplicates(documents: DataFrame, index: str, buckets: int = 64) -> Dat
 
     The index is a table of ``digest`` and ``keep_id``, bucketed and sorted by digest, so that a
     new batch is matched by a merge join that leaves the stored rows where they are.  It is created
-    on first use.  Run one batch at a time on an index.
+    on first use, with as many ``buckets``.  Run one batch at a time on an index.
 
     Of equal texts in a batch the row with the largest ``doc_id`` stays, unless an earlier batch
     already holds the text.  Returns one row per row of ``documents``: ``doc_id``, ``digest``,
@@ -30,15 +30,13 @@ def exact_duplicates(documents: DataFrame, index: str, buckets: int = 64) -> Dat
     spark = documents.sparkSession
     digests = saved(text_digests(documents))
     groups = saved(digests.groupBy("digest").agg(F.max("doc_id").alias("newest"), F.count("*").alias("group_size")))
-    if spark.catalog.tableExists(index):
-        unseen = groups.join(spark.table(index).select("digest"), "digest", "anti")
+    known = spark.catalog.tableExists(index)
+    unseen = groups.join(spark.table(index).select("digest"), "digest", "anti") if known else groups
+    added = unseen.select("digest", F.col("newest").alias("keep_id")).repartition(buckets, "digest").write
+    if known:
+        added.insertInto(index)
     else:
-        unseen = groups
-    (
-        unseen.select("digest", F.col("newest").alias("keep_id"))
-        .repartition(buckets, "digest")
-        .write.bucketBy(buckets, "digest").sortBy("digest").mode("append").format("parquet").saveAsTable(index)
-    )
+        added.bucketBy(buckets, "digest").sortBy("digest").format("parquet").saveAsTable(index)
     stays = saved(groups.join(spark.table(index), "digest").select("digest", "keep_id", "group_size"))
     return digests.join(stays, "digest").select(
         "doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
