@@ -65,7 +65,10 @@ _NUMBER_TEXT = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 def _as_int(value) -> int | None:
     if isinstance(value, _Number) or (isinstance(value, str) and re.fullmatch(_NUMBER_TEXT, value)):
         try:
-            number = int(Decimal(value))
+            exact = Decimal(value)
+            if exact.adjusted() > 10:  # expanding a huge exponent could take hours
+                raise ValueError("out of range")
+            number = int(exact)
         except (InvalidOperation, ValueError, OverflowError):
             raise ValueError("not a number") from None
         if INT_MIN <= number <= INT_MAX:
@@ -108,7 +111,12 @@ def bind_echo_record(text: str | None) -> tuple:
                 raise ValueError("c")
     except ValueError:
         return (None, None, None, "bad_field")
-    return (None if a is None else str(a), b, c, "ok")
+    return (None if a is None else _encodable(str(a)), b, c, "ok")
+
+
+def _encodable(text: str) -> str:
+    """``text`` with lone surrogates, which UTF-8 cannot hold, replaced by U+FFFD."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 @F.pandas_udf(ECHO_FIELDS)

@@ -16,8 +16,11 @@ LISTING_COLUMNS = ["listed_at", "folder", "name", "size_bytes", "deleted"]
 
 
 def audit_filenames(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file with whether its name avoids the reserved characters."""
-    files = read_table(spark, root, "file_manifest").select("file_id", "folder", "name").distinct()
+    """One row per file with whether its name avoids the reserved characters.
+
+    A listing can lack the name or folder that other listings of the file have; the known one counts.
+    """
+    files = read_table(spark, root, "file_manifest").groupBy("file_id").agg(F.max("folder").alias("folder"), F.max("name").alias("name"))
     return files.withColumn("valid", is_valid_filename(F.col("name")))
 
 
@@ -72,10 +75,11 @@ def manifest_folder_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 AUDIT_FILENAMES_SQL = """
-SELECT DISTINCT file_id, folder, name, NOT regexp_matches(name, '[\\\\/:*?"<>|]') AS valid FROM file_manifest"""
+WITH l AS (SELECT file_id, max(folder) AS folder, max(name) AS name FROM file_manifest GROUP BY file_id)
+SELECT file_id, folder, name, NOT regexp_matches(name, '[\\\\/:*?"<>|]') AS valid FROM l"""
 
-FILENAME_VIOLATIONS_BY_FOLDER_SQL = """
-WITH f AS (SELECT DISTINCT file_id, folder, name, NOT regexp_matches(name, '[\\\\/:*?"<>|]') AS valid FROM file_manifest)
+FILENAME_VIOLATIONS_BY_FOLDER_SQL = f"""
+WITH f AS ({AUDIT_FILENAMES_SQL})
 SELECT folder, count(*)::BIGINT AS files, count(*) FILTER (WHERE NOT valid)::BIGINT AS invalid,
        count(*) FILTER (WHERE name IS NULL)::BIGINT AS unnamed
 FROM f GROUP BY folder"""

@@ -39,13 +39,13 @@ def line_stream(
 ) -> DataFrame:
     """Received lines, each ``line_id`` once, with a watermark ``delay`` behind the newest receipt time.
 
-    Redeliveries are exact copies, so (line_id, received_at) identifies a line
-    and its de-duplication state is dropped once the watermark passes it.
+    Copies are removed before the watermark applies, so a line counts however late it arrives;
+    only windows that have closed leave late lines out.  The state holds every ``line_id`` seen.
     """
     return (
         read_stream(spark, folder, LINE_FEED, files_per_trigger)
+        .dropDuplicates(["line_id"])
         .withWatermark("received_at", delay)
-        .dropDuplicates(["line_id", "received_at"])
     )
 
 
