@@ -78,17 +78,17 @@ def derivatives(responses: DataFrame) -> DataFrame:
     records = F.array(
         F.struct(
             record_id("record_id", F.lit("metadata")).alias("record_id"), F.lit("metadata").alias("warc_type"),
-            F.lit("application/warc-fields").alias("content_type"), about.alias("block"),
+            F.lit("application/warc-fields").alias("content_type"), about.alias("block"), sha256_digest(about).alias("block_digest"),
         ),
         F.struct(
             F.col("text_id").alias("record_id"), F.lit("conversion").alias("warc_type"),
-            F.lit("text/plain; charset=utf-8").alias("content_type"), F.col("text").alias("block"),
+            F.lit("text/plain; charset=utf-8").alias("content_type"), F.col("text").alias("block"), F.col("text_digest").alias("block_digest"),
         ),
     )
     each = read.select(F.col("record_id").alias("refers_to"), "target_uri", "date", F.explode(records).alias("made"))
     return each.select(
         "made.record_id", "made.warc_type", "refers_to", "target_uri", "date", "made.content_type", "made.block",
-        F.octet_length("made.block").cast("long").alias("content_length"), sha256_digest("made.block").alias("block_digest"),
+        F.octet_length("made.block").cast("long").alias("content_length"), "made.block_digest",
     )
 
 
