@@ -37,6 +37,14 @@ def global_sum(df: DataFrame, weight: str | None = None, total: str = "total") -
     return df.agg(F.coalesce(measure, F.lit(0)).cast("long").alias(total))
 
 
+def _slice_offsets(per_slice: DataFrame, keys: list[str], slices: list[str], key_total: str | None = None) -> DataFrame:
+    """Per (key, slice), the total of the key's earlier slices (``__offset``)."""
+    totals = per_slice.groupBy(*keys, *slices).agg(F.sum("__slice_total").alias("__n"))
+    earlier = Window.partitionBy(*keys).orderBy(*slices).rowsBetween(Window.unboundedPreceding, -1)
+    every = [F.sum("__n").over(Window.partitionBy(*keys)).alias(key_total)] if key_total else []
+    return totals.select(*keys, *slices, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"), *every)
+
+
 def running_total(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -48,14 +56,15 @@ def running_total(
 ) -> DataFrame:
     """Per key, the sum of ``weight`` over the rows up to and including each row.
 
-    ``order_by`` must order each key's rows totally.  ``slices`` are coarse
-    columns that never decrease along ``order_by`` (for example the delivery
-    batch and a time bucket).  Each (key, slice) is ordered in its own task and
-    offset by the totals of the key's earlier slices, so a key holding a third
-    of all rows is still spread over as many tasks as it has slices.  The
-    offsets come from a per-(key, slice) aggregate whose size is bounded by the
-    number of slices, not by the number of rows.  With ``key_total`` each row
-    also gets its key's sum over all rows, taken from the same aggregate.
+    ``order_by`` must order each key's rows totally.  ``slices`` are columns,
+    from coarse to fine, that together never decrease along ``order_by`` (for
+    example a range of delivery batches, the batch and a time bucket).  Each
+    (key, slice) is ordered in its own task and offset by the totals of the
+    key's earlier slices, so a key holding a third of all rows is still spread
+    over as many tasks as it has slices.  The offsets are summed in two levels,
+    over the coarse slices and inside each of them, so that no task orders all
+    the fine slices of a key either.  With ``key_total`` each row also gets its
+    key's sum over all rows.
     """
     keys = _cols(keys)
     slice_names = [f"__slice{i}" for i in range(len(slices))]
@@ -64,19 +73,13 @@ def running_total(
     w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
 
     per_slice = sliced.groupBy(*part).agg(F.sum(w).alias("__slice_total"))
-    extra = [F.sum("__slice_total").over(Window.partitionBy(*keys)).alias(key_total)] if key_total else []
-    offsets = per_slice.select(
-        *part,
-        F.coalesce(
-            F.sum("__slice_total").over(
-                Window.partitionBy(*keys)
-                .orderBy(*slice_names)
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__offset"),
-        *extra,
-    )
+    offsets = _slice_offsets(per_slice, keys, slice_names[:1], key_total)
+    if len(slices) > 1:
+        coarse = [F.col(c).alias(f"__c{i}") for i, c in enumerate(part[: len(keys) + 1])]
+        before = offsets.select(*coarse, F.col("__offset").alias("__before"), *([key_total] if key_total else []))
+        inside = _slice_offsets(per_slice, keys + slice_names[:1], slice_names[1:])
+        same = [F.col(c).eqNullSafe(F.col(f"__c{i}")) for i, c in enumerate(part[: len(keys) + 1])]
+        offsets = inside.join(before, same).withColumn("__offset", F.col("__offset") + F.col("__before"))
     within = Window.partitionBy(*part).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -22,6 +22,7 @@ from feedtally.sources.tables import read_table
 LINE_COLUMNS = ["line_id", "channel", "received_at", "batch_no", "line"]
 ARRIVAL_ORDER = ["batch_no", "received_at", "line_id", "pos"]
 SLICE_SECONDS = 60
+BATCHES_PER_RANGE = 1024
 
 
 def received_lines(spark: SparkSession, root: str, columns=LINE_COLUMNS) -> DataFrame:
@@ -48,8 +49,10 @@ def line_tokens(
 
 
 def arrival_slices():
-    """Coarse columns that never decrease along arrival order."""
-    return [F.col("batch_no"), time_bucket(F.col("received_at"), SLICE_SECONDS)]
+    """Columns, from coarse to fine, that never decrease along arrival order."""
+    return [
+        F.floor(F.col("batch_no") / BATCHES_PER_RANGE), F.col("batch_no"), time_bucket(F.col("received_at"), SLICE_SECONDS)
+    ]
 
 
 def filter_non_blank_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedtally.functions.timecols import floor_time
 from feedtally.operators.distribution import PERCENTILES, distribution
 from feedtally.operators.joins import broadcast_if_small
+from feedtally.sources.outputs import written
 from feedtally.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc)
@@ -157,10 +158,13 @@ def point_problems(points: DataFrame, node_table: DataFrame) -> DataFrame:
     )
 
 
-def metric_points_validate(spark: SparkSession, root: str) -> DataFrame:
-    """Every observation with its validity and reason."""
-    points = read_table(spark, root, "metric_points")
-    return point_problems(points, nodes(spark, root)).select("point_id", "valid", "reason")
+def metric_points_validate(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the observations to ``output``, usable and quarantined ones apart; return each one's validity and reason.
+
+    ``output/valid=true`` is the clean table, ``output/valid=false`` the quarantine.
+    """
+    checked = point_problems(read_table(spark, root, "metric_points"), nodes(spark, root))
+    return written(checked, output, "valid").select("point_id", "valid", "reason")
 
 
 def metric_snapshot(points: DataFrame, as_of: dt.datetime = AS_OF, enabled: bool = True) -> DataFrame:
@@ -172,19 +176,14 @@ def metric_snapshot(points: DataFrame, as_of: dt.datetime = AS_OF, enabled: bool
         *[F.lit(None).cast(t).alias(c) for c, t in _STAT_TYPES.items()],
         *[F.lit(None).cast("double").alias(c) for c in timer_cols],
     )
-    hist = points.where(F.col("kind") == "histogram")
-    hist_rows = distribution(hist, ["name"], "value").select(
-        "name", F.lit("histogram").alias("kind"), F.lit(None).cast("long").alias("total"), *stats_cols,
-        *[F.lit(None).cast("double").alias(c) for c in timer_cols],
-    )
     timers = points.where(F.col("kind") == "timer")
-    timer_rows = (
-        distribution(timers, ["name"], "value")
-        .join(mean_rates(timers, as_of), "name")
-        .join(moving_rates(timers, as_of), "name")
-        .select("name", F.lit("timer").alias("kind"), F.lit(None).cast("long").alias("total"), *stats_cols, *timer_cols)
+    rates = mean_rates(timers, as_of).join(moving_rates(timers, as_of), "name").withColumn("kind", F.lit("timer"))
+    value_rows = (
+        distribution(points.where(F.col("kind").isin("histogram", "timer")), ["name", "kind"], "value")
+        .join(rates, ["name", "kind"], "left")
+        .select("name", "kind", F.lit(None).cast("long").alias("total"), *stats_cols, *timer_cols)
     )
-    out = counter_rows.unionByName(hist_rows).unionByName(timer_rows)
+    out = counter_rows.unionByName(value_rows)
     return out if enabled else out.where(F.lit(False))
 
 
@@ -195,10 +194,14 @@ _STAT_TYPES = {
 
 
 def metric_snapshot_job(
-    spark: SparkSession, root: str, enabled: bool = True, as_of: dt.datetime = AS_OF
+    spark: SparkSession, root: str, enabled: bool = True, as_of: dt.datetime = AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Registry snapshot of all metrics; empty when metrics are disabled."""
-    return metric_snapshot(recorded_points(spark, root), as_of, enabled)
+    """Write the registry snapshot of all metrics to ``output`` and return it; empty when metrics are disabled.
+
+    The usable observations are written once, because counts, distributions and rates all read them.
+    """
+    points = written(recorded_points(spark, root).select("name", "kind", "recorded_at", "value"))
+    return written(metric_snapshot(points, as_of, enabled), output)
 
 
 def approx_metric_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
@@ -218,6 +221,7 @@ def approx_metric_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
 # Sampling parameters of an exponentially decaying reservoir.
 RESERVOIR_SIZE = 1028
 DECAY_ALPHA = 0.015
+SALTS = 64
 
 
 def _uniform(seed_col: Column, seed: int) -> Column:
@@ -237,8 +241,8 @@ def metric_sampled_quantiles(
 
     Each observation gets the priority ``exp(alpha * t) / u`` (``u`` uniform in
     (0, 1], from a hash of ``point_id``); each (name, kind) keeps its ``size``
-    highest priorities.  The rank filter plans as a partial top-k before the
-    shuffle, so a hot name never sends more than ``size`` rows per partition.
+    highest priorities.  They are picked from the highest of each of ``SALTS``
+    parts, so a hot name is sorted in many tasks.
     Quantiles are read off the sample sorted by value, each value weighted by
     ``exp(alpha * t)``: ``pq`` is the value at the last position whose share of
     the weight before it is at most ``q``.
@@ -248,7 +252,10 @@ def metric_sampled_quantiles(
     keyed = points.select(
         "name", "kind", "value", t.alias("__t"),
         (F.lit(alpha) * t - F.log(_uniform(F.col("point_id"), seed))).alias("__prio"),
+        F.pmod(F.xxhash64("point_id"), F.lit(SALTS)).alias("__salt"),
     )
+    of_part = Window.partitionBy("name", "kind", "__salt").orderBy(F.col("__prio").desc())
+    keyed = keyed.withColumn("__rank", F.row_number().over(of_part)).where(F.col("__rank") <= size)
     top = Window.partitionBy("name", "kind").orderBy(F.col("__prio").desc())
     sample = keyed.withColumn("__rank", F.row_number().over(top)).where(F.col("__rank") <= size)
     newest = F.max("__t").over(Window.partitionBy("name", "kind"))

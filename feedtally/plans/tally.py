@@ -9,17 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.functions.timecols import time_bucket
 from feedtally.operators.counting import keyed_sum, row_numbers, running_total
 from feedtally.operators.windows import tumbling_keyed
+from feedtally.plans.lines import arrival_slices
+from feedtally.sources.outputs import written
 from feedtally.sources.tables import read_table
 
 ARRIVAL_ORDER = ["batch_no", "received_at", "record_id"]
-SLICE_SECONDS = 60
-
-
-def tally_slices():
-    return [F.col("batch_no"), time_bucket(F.col("received_at"), SLICE_SECONDS)]
 
 
 def usable_records(spark: SparkSession, root: str) -> DataFrame:
@@ -42,14 +38,18 @@ def record_problems(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def tally_records_validate(spark: SparkSession, root: str) -> DataFrame:
-    """Every record with its validity and reason."""
-    return record_problems(read_table(spark, root, "tally_records")).select("record_id", "valid", "reason")
+def tally_records_validate(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the records to ``output``, usable and quarantined ones apart; return each one's validity and reason.
+
+    ``output/valid=true`` is the clean table, ``output/valid=false`` the quarantine.
+    """
+    checked = record_problems(read_table(spark, root, "tally_records"))
+    return written(checked, output, "valid").select("record_id", "valid", "reason")
 
 
 def count_batches(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Each word's records cut into consecutive batches of ``n`` in arrival order."""
-    numbered = row_numbers(usable_records(spark, root), "word", ARRIVAL_ORDER, tally_slices(), number="r")
+    numbered = row_numbers(usable_records(spark, root), "word", ARRIVAL_ORDER, arrival_slices(), number="r")
     batches = numbered.withColumn("batch_index", F.floor((F.col("r") - 1) / n).cast("long"))
     return (
         batches.groupBy("word", "batch_index")
@@ -65,7 +65,7 @@ def count_batches(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 def tally_running_totals_batch(spark: SparkSession, root: str) -> DataFrame:
     """Per record, its word's total so far in arrival order (the bounded form of the stateful job)."""
     return running_total(
-        usable_records(spark, root), "word", ARRIVAL_ORDER, tally_slices(), weight="count"
+        usable_records(spark, root), "word", ARRIVAL_ORDER, arrival_slices(), weight="count"
     ).select("record_id", "word", "total")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,11 +12,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from the session (``SparkContext.getCheckpointDir`` or the
     ``spark.checkpoint.dir`` setting).  Jobs that cut lineage or keep streaming
-    state write below it, so that a lost executor never loses their data.
+    state write below it, so that a lost executor never loses their data.  A
+    session on one machine that names none uses its warehouse folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and spark.sparkContext.master.partition("[")[0] == "local":
+        found = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not found:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (or call "
@@ -23,13 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only where none is set."""
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-    return checkpoint_root(spark)
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """The path of a folder below the checkpoint folder that nothing has used yet."""
+    return f"{checkpoint_root(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
 def computed_once(df: DataFrame) -> DataFrame:

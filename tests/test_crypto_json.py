@@ -49,7 +49,16 @@ def test_unseal_known_answers_and_failures(spark):
 
 def test_bad_key_length_is_refused():
     with pytest.raises(ValueError):
-        seal(F.col("x"), "short", IV)
+        seal(F.col("x"), "seventeen letters", IV)
+
+
+def test_short_key_is_padded_with_spaces(spark):
+    # A made-up key.
+    row = spark.createDataFrame([("id=7",)], "x string").select(
+        seal(F.col("x"), "orchid-7", IV).alias("short"), seal(F.col("x"), "orchid-7        ", IV).alias("full")
+    )
+    got = row.select("short", "full", unseal(F.col("short"), "orchid-7", IV)).first()
+    assert got[0] == got[1] and got[2] == "id=7"
 
 
 @pytest.mark.parametrize(
