@@ -3,10 +3,15 @@
 Run a job again on the same checkpoint after new delivery files arrive (or
 after a stop) and it resumes where it left off: checkpointed offsets and state
 plus exactly-once sinks mean no row is lost or doubled.
+
+An end-of-input marker closes all windows for good.  A windowed job that meets later deliveries on
+the same checkpoint fails with :class:`InputClosed`.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -38,7 +43,7 @@ from feedtally.sources.tables import (
     read_stream,
 )
 from feedtally.streaming import state as st
-from feedtally.streaming.lines import DEFAULT_DELAY, line_stream, real_lines, token_stream
+from feedtally.streaming.lines import DEFAULT_DELAY, END_TIME, line_stream, real_lines, token_stream
 from feedtally.streaming.sinks import epoch_committed, latest_before, latest_per_key, read_epochs, write_epoch
 
 LINE_ORDER = ["batch_no", "received_at", "line_id", "pos"]
@@ -54,14 +59,36 @@ def run_available_now(writer, checkpoint: str) -> None:
     run_all_available_now([(writer, checkpoint)])
 
 
+class InputClosed(RuntimeError):
+    """Rows came after the end-of-input marker and are in no window."""
+
+
 def run_all_available_now(writers) -> None:
-    """Start every ``(writer, checkpoint)`` at once, each processing what is available, and wait for all."""
-    queries = [w.option("checkpointLocation", cp).trigger(availableNow=True).start() for w, cp in writers]
+    """Start every ``(writer, checkpoint)`` at once, each processing what is available, and wait for all.
+
+    If one fails, the others are stopped and its error is raised.
+    """
+    queries = []
+    try:
+        for writer, checkpoint in writers:
+            queries.append(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
     for query in queries:
-        query.awaitTermination()
-    failed = [q.exception() for q in queries if q.exception() is not None]
-    if failed:
-        raise RuntimeError(f"streaming query failed: {failed[0]}")
+        _refuse_rows_after_end(query)
+
+
+def _refuse_rows_after_end(query) -> None:
+    closed = (END_TIME - dt.timedelta(days=366)).isoformat()
+    for progress in query.recentProgress:
+        if progress.eventTime.get("watermark", "") > closed and any(s.numRowsDroppedByWatermark for s in progress.stateOperators):
+            raise InputClosed(
+                "rows were delivered after the end-of-input marker, when all windows had closed; "
+                "run the job over all deliveries with a new checkpoint and output"
+            )
 
 
 def _append_parquet(df: DataFrame, output: str):

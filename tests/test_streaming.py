@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -146,6 +147,20 @@ def test_tumbling_windows_close_at_end_marker(spark, scratch_dir):
                    (10, ""): 1, (30, "b"): 1}
 
 
+def test_windows_refuse_lines_after_end_marker_and_totals_count_them(spark, scratch_dir):
+    inp = f"{scratch_dir}/in"
+    deliver(spark, inp, FIRST, LINE_FEED, 1_700_000_000)
+    end_marker(spark).coalesce(1).write.mode("append").parquet(inp)
+    jobs.stream_windows(spark, inp, f"{scratch_dir}/windows", f"{scratch_dir}/cp-windows", "tumbling")
+    jobs.stream_word_count(spark, inp, f"{scratch_dir}/totals", f"{scratch_dir}/cp-totals")
+    deliver(spark, inp, SECOND, LINE_FEED, int(time.time()) + 10)
+    with pytest.raises(jobs.InputClosed):
+        jobs.stream_windows(spark, inp, f"{scratch_dir}/windows", f"{scratch_dir}/cp-windows", "tumbling")
+    jobs.stream_word_count(spark, inp, f"{scratch_dir}/totals", f"{scratch_dir}/cp-totals")
+    totals = {r.word: r.total for r in jobs.read_word_totals(spark, f"{scratch_dir}/totals").collect()}
+    assert totals["a"] == 5 and totals["b"] == 2
+
+
 @pytest.mark.parametrize("kind", ["running", "tumbling", "sessionWindowAll"])
 def test_windowed_job_totals_add_up(spark, scratch_dir, kind):
     inp, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
