@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Mapping
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
@@ -50,15 +51,6 @@ def json_parses(texts: pd.Series) -> pd.Series:
     return texts.map(parses_strict, na_action="ignore").astype("boolean")
 
 
-ECHO_FIELDS = StructType(
-    [
-        StructField("a", StringType()),
-        StructField("b", IntegerType()),
-        StructField("c", BooleanType()),
-        StructField("status", StringType()),
-    ]
-)
-
 _NUMBER_TEXT = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 
@@ -76,42 +68,65 @@ def _as_int(value) -> int | None:
     raise ValueError("not a 32-bit integer")
 
 
-def bind_echo_record(text: str | None) -> tuple:
-    """Bind a body to ``(a string, b int, c boolean)`` with a status.
+def _to_string(value) -> str:
+    if isinstance(value, (dict, list)):
+        raise ValueError("not a scalar")
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return _encodable(str(value))
+
+
+def _to_int(value) -> int:
+    if isinstance(value, (bool, dict, list)):
+        raise ValueError("not a number")
+    return _as_int(value)
+
+
+def _to_boolean(value) -> bool:
+    if isinstance(value, bool):
+        return value
+    if type(value) is str and value in ("true", "false"):
+        return value == "true"
+    raise ValueError("not a boolean")
+
+
+# Field types of a record: how a JSON value is read, the Spark type and the pandas type.
+FIELD_TYPES = {
+    "string": (_to_string, StringType(), "object"),
+    "int": (_to_int, IntegerType(), "Int32"),
+    "boolean": (_to_boolean, BooleanType(), "boolean"),
+}
+ECHO_RECORD = {"a": "string", "b": "int", "c": "boolean"}
+
 
-    ``malformed`` unless the body is one JSON object; ``bad_field`` when a field
-    cannot be bound (then a, b and c are null); else ``ok``.
+def bind_record(text: str | None, record: Mapping[str, str]) -> tuple[dict, str]:
+    """The fields of ``record`` read from a body, and a status.
+
+    ``malformed`` unless the body is one JSON object; ``bad_field`` when a value cannot take its
+    field's type; else ``ok``.  Only ``ok`` bodies give values; missing and null fields are null.
     """
     if text is None:
-        return (None, None, None, "malformed")
+        return {}, "malformed"
     try:
         obj = _loads(text)
     except (ValueError, RecursionError):
-        return (None, None, None, "malformed")
+        return {}, "malformed"
     if not isinstance(obj, dict):
-        return (None, None, None, "malformed")
-    try:
-        a = obj.get("a")
-        if isinstance(a, (dict, list)):
-            raise ValueError("a")
-        if isinstance(a, bool):
-            a = "true" if a else "false"
-        b = obj.get("b")
-        if b is not None:
-            if isinstance(b, (bool, dict, list)):
-                raise ValueError("b")
-            b = _as_int(b)
-        c = obj.get("c")
-        if c is not None:
-            if isinstance(c, bool):
-                pass
-            elif type(c) is str and c in ("true", "false"):
-                c = c == "true"
-            else:
-                raise ValueError("c")
-    except ValueError:
-        return (None, None, None, "bad_field")
-    return (None if a is None else _encodable(str(a)), b, c, "ok")
+        return {}, "malformed"
+    values = {}
+    for field, kind in record.items():
+        value = obj.get(field)
+        try:
+            values[field] = None if value is None else FIELD_TYPES[kind][0](value)
+        except ValueError:
+            return {}, "bad_field"
+    return values, "ok"
+
+
+def bind_echo_record(text: str | None) -> tuple:
+    """``(a, b, c, status)`` of a body bound to :data:`ECHO_RECORD`."""
+    values, status = bind_record(text, ECHO_RECORD)
+    return (*(values.get(field) for field in ECHO_RECORD), status)
 
 
 def _encodable(text: str) -> str:
@@ -119,16 +134,36 @@ def _encodable(text: str) -> str:
     return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-@F.pandas_udf(ECHO_FIELDS)
-def echo_fields(texts: pd.Series) -> pd.DataFrame:
-    """Vectorized :func:`bind_echo_record`."""
-    rows = [bind_echo_record(None if pd.isna(t) else t) for t in texts]
-    out = pd.DataFrame(rows, columns=["a", "b", "c", "status"])
-    out["b"] = out["b"].astype("Int32")
-    out["c"] = out["c"].astype("boolean")
-    return out
+def bind_by_route(route: Column, body: Column, records: Mapping[str, Mapping[str, str]]) -> Column:
+    """Bind each body to the record of its route: a struct of all records' fields and ``status``.
+
+    A route without a record gives ``no_record``.  Routes may share a field if they give it one type.
+    """
+    kinds: dict[str, str] = {}
+    for record in records.values():
+        for field, kind in record.items():
+            if kind not in FIELD_TYPES:
+                raise ValueError(f"field {field!r} has the unknown type {kind!r}")
+            if kinds.setdefault(field, kind) != kind:
+                raise ValueError(f"field {field!r} has two types: {kinds[field]} and {kind}")
+    if "status" in kinds:
+        raise ValueError("a record cannot have a field named status")
+    records = {name: dict(record) for name, record in records.items()}
+    fields = [StructField(field, FIELD_TYPES[kind][1]) for field, kind in kinds.items()]
+
+    @F.pandas_udf(StructType([*fields, StructField("status", StringType())]))
+    def bound(routes: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for name, text in zip(routes, texts):
+            record = records.get(name)
+            values, status = ({}, "no_record") if record is None else bind_record(text, record)
+            rows.append([*(values.get(field) for field in kinds), status])
+        out = pd.DataFrame(rows, columns=[*kinds, "status"], dtype="object")
+        return out.astype({field: FIELD_TYPES[kind][2] for field, kind in kinds.items()})
+
+    return bound(route, body)
 
 
 def bind_echo(body: Column) -> Column:
     """Struct ``(a, b, c, status)`` for each request body."""
-    return echo_fields(body)
+    return bind_by_route(F.lit("echo"), body, {"echo": ECHO_RECORD})

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions.crypto import unseal, url_payload
-from feedtally.functions.json_records import bind_echo, json_parses
+from feedtally.functions.json_records import ECHO_RECORD, bind_by_route, bind_echo, json_parses
 from feedtally.plans.requests import LOG_IV, LOG_KEY, PARAM
+from feedtally.sources.outputs import written
 from feedtally.sources.tables import read_table
 
 DECRYPT_ROUTE = "/svc/decrypt"
 ECHO_ROUTE = "/svc/echo"
+BODY_RECORDS = {DECRYPT_ROUTE: {"crypt": "string"}, ECHO_ROUTE: ECHO_RECORD}
 
 
 def repair_escaped_json(spark: SparkSession, root: str) -> DataFrame:
@@ -69,6 +73,31 @@ def echo_endpoint_batch(spark: SparkSession, root: str) -> DataFrame:
     return echo_records(bodies).select("body_id", "a", "b", "c", "status", "json")
 
 
+def request_body_load_job(
+    spark: SparkSession, root: str, records: Mapping[str, Mapping[str, str]] = BODY_RECORDS, output: str | None = None
+) -> DataFrame:
+    """Load request bodies into typed columns, each bound to the record ``records`` gives its route.
+
+    ``records`` maps a route to its fields and their types (string, int or boolean).  Written to
+    ``output`` with a folder per status and record; :func:`read_loaded_bodies` reads one route's table.
+    Bodies that do not fit keep their text there, for repair.
+    """
+    bodies = read_table(spark, root, "request_bodies").select("body_id", "route", "body")
+    fields = list(dict.fromkeys(field for record in records.values() for field in record))
+    bound = bodies.withColumn("__r", bind_by_route(F.col("route"), F.col("body"), records)).select(
+        "body_id", "route", F.when(F.col("__r.status") != "ok", F.col("body")).alias("rejected_body"),
+        *[F.col(f"__r.{field}").alias(field) for field in fields], F.col("__r.status").alias("status"),
+        F.when(F.col("__r.status") != "no_record", F.col("route")).alias("record"),
+    )
+    return written(bound, output, "status", "record").select("body_id", "route", "status", *fields)
+
+
+def read_loaded_bodies(spark: SparkSession, output: str, route: str, record: Mapping[str, str]) -> DataFrame:
+    """The typed table of one route: ``body_id`` and the fields of its record."""
+    rows = spark.read.parquet(output).where((F.col("status") == "ok") & (F.col("record") == route))
+    return rows.select("body_id", *record)
+
+
 def request_body_outcomes(spark: SparkSession, root: str, key: str = LOG_KEY, iv: str = LOG_IV) -> DataFrame:
     """Request bodies counted by route and outcome."""
     bodies = read_table(spark, root, "request_bodies").select("body_id", "route", "body")

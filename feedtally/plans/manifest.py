@@ -6,11 +6,16 @@ A file keeps its folder and name across listings; rows equal in
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feedtally.functions.filenames import is_valid_filename
-from feedtally.sources.tables import read_table
+from feedtally.session import new_folder
+from feedtally.sources.tables import FILE_MANIFEST, read_table
+from feedtally.streaming.sinks import latest_before, read_epochs, write_epoch
 
 LISTING_COLUMNS = ["listed_at", "folder", "name", "size_bytes", "deleted"]
 
@@ -33,35 +38,52 @@ def filename_violations_by_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def upsert_listings(state: DataFrame | None, listings: DataFrame) -> DataFrame:
-    """Merge listings into a current-state table keyed by ``file_id``.
+CURRENT_STATE = StructType([*FILE_MANIFEST.fields, StructField("listings", LongType())])
+
 
-    The state keeps each file's latest listing and the set of listing times it
-    has seen (``seen``); ``listings`` is the size of that set.  A later
-    ``listed_at`` replaces the row, an equal one changes nothing, so merging in
-    any order or merging a batch twice gives the same table.
+def merge_listings(spark: SparkSession, table: str, listings: DataFrame, step: int) -> None:
+    """Merge listings into the current-state table at ``table``; ``step`` counts the merges from 0.
+
+    ``table/listings`` gets the listings not merged before, found by an anti-join on file and time;
+    ``table/current`` gets a new version with each file's latest listing and its number of listings.
+    A later ``listed_at`` replaces the row and an equal one changes nothing, so listings can come in
+    any order and more than once.  A step repeated after a failure writes only what is missing.
     """
-    incoming = listings.select(
-        "file_id", F.struct(*LISTING_COLUMNS).alias("__latest"), F.array("listed_at").alias("seen")
-    )
-    if state is not None:
-        incoming = incoming.unionByName(
-            state.select("file_id", F.struct(*LISTING_COLUMNS).alias("__latest"), "seen")
-        )
-    merged = incoming.groupBy("file_id").agg(
-        F.max("__latest").alias("__latest"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"),
+    seen = read_epochs(spark, f"{table}/listings", FILE_MANIFEST).where(F.col("epoch") < step).alias("seen")
+    incoming = _latest(listings, "file_id", "listed_at").alias("new")
+    known = F.col("new.file_id").eqNullSafe(F.col("seen.file_id")) & F.col("new.listed_at").eqNullSafe(F.col("seen.listed_at"))
+    write_epoch(incoming.join(seen, known, "left_anti"), f"{table}/listings", step)
+
+    added = read_epochs(spark, f"{table}/listings", FILE_MANIFEST).where(F.col("epoch") == step)
+    rows = added.drop("epoch").withColumn("listings", F.lit(1).cast("long"))
+    before = latest_before(spark, f"{table}/current", step, CURRENT_STATE)
+    write_epoch(
+        _latest(rows if before is None else rows.unionByName(before), "file_id", total="listings"),
+        f"{table}/current", step,
     )
-    return merged.select(
-        "file_id", *[F.col(f"__latest.{c}").alias(c) for c in LISTING_COLUMNS], "seen",
-        F.size("seen").cast("long").alias("listings"),
+
+
+def _latest(rows: DataFrame, *keys: str, total: str | None = None) -> DataFrame:
+    """Per ``keys``, the listing with the largest ``listed_at``, and the sum of ``total`` if named."""
+    sums = [F.sum(total).alias(total)] if total else []
+    grouped = rows.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(
+        F.max(F.struct(*LISTING_COLUMNS)).alias("__latest"), *sums
     )
+    latest = [F.col(f"__latest.{c}").alias(c) for c in LISTING_COLUMNS]
+    return grouped.select(F.col("__file_id").alias("file_id"), *latest, *([total] if total else []))
+
+
+def current_files(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of the current-state table: one row per file."""
+    newest = latest_before(spark, f"{table}/current", sys.maxsize, CURRENT_STATE)
+    return spark.createDataFrame([], CURRENT_STATE) if newest is None else newest
 
 
-def manifest_latest_state(spark: SparkSession, root: str) -> DataFrame:
+def manifest_latest_state(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """One current row per file: its latest listing and how many distinct listings it had."""
-    listings = read_table(spark, root, "file_manifest")
-    return upsert_listings(None, listings).drop("seen")
+    table = table or new_folder(spark, "manifest")
+    merge_listings(spark, table, read_table(spark, root, "file_manifest"), 0)
+    return current_files(spark, table)
 
 
 def manifest_folder_sizes(spark: SparkSession, root: str) -> DataFrame:

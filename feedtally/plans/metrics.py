@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedtally.functions.timecols import floor_time
+from feedtally.functions.timecols import MICROS_PER_SECOND, floor_time, seconds_of
 from feedtally.operators.distribution import PERCENTILES, distribution
 from feedtally.operators.joins import broadcast_if_small
 from feedtally.sources.outputs import written
@@ -140,6 +140,29 @@ def metric_minute_rollup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def metric_scheduled_reports_job(
+    spark: SparkSession, root: str, every: str = "1 hour", as_of: dt.datetime = AS_OF
+) -> DataFrame:
+    """Running count of every metric of every node at each multiple of ``every`` up to ``as_of``.
+
+    A report covers what was recorded before it.  Once seen, a metric stays in every later report;
+    ``added`` is what it gained since the one before.  Counters count their values, others observations.
+    """
+    step, end = int(round(seconds_of(every) * MICROS_PER_SECOND)), _as_of_micros(as_of)
+    report = (F.floor(F.unix_micros("recorded_at") / step) + 1) * step
+    gains = recorded_points(spark, root).withColumn("__at", report).where(F.col("__at") <= end).groupBy(
+        "node_id", "host", "name", "kind", "__at"
+    ).agg(F.sum(F.when(F.col("kind") == "counter", F.col("value")).otherwise(1)).alias("__gain"))
+    by_metric = Window.partitionBy("node_id", "host", "name", "kind").orderBy("__at")
+    until = F.coalesce(F.lead("__at").over(by_metric) - step, F.lit(end))
+    spans = gains.select("*", F.sum("__gain").over(by_metric).alias("count"), until.alias("__until"))
+    reports = spans.withColumn("__report", F.explode(F.sequence("__at", "__until", F.lit(step).cast("long"))))
+    return reports.select(
+        F.timestamp_micros("__report").alias("report_at"), "node_id", "host", "name", "kind", "count",
+        F.when(F.col("__report") == F.col("__at"), F.col("__gain")).otherwise(0).alias("added"),
+    )
+
+
 def point_problems(points: DataFrame, node_table: DataFrame) -> DataFrame:
     """Add ``reason`` (first match wins) and ``valid`` to raw observations."""
     joined = points.join(
@@ -346,3 +369,22 @@ SELECT g.name,
   coalesce(sum(CASE WHEN tick = 0 THEN r * pow(1 - a5, tt - 1) ELSE a5 * r * pow(1 - a5, tt - 1 - tick) END), 0) AS rate_5m,
   coalesce(sum(CASE WHEN tick = 0 THEN r * pow(1 - a15, tt - 1) ELSE a15 * r * pow(1 - a15, tt - 1 - tick) END), 0) AS rate_15m
 FROM g LEFT JOIN terms USING (name) GROUP BY g.name"""
+
+
+# The default schedule: every hour up to 2026-03-04 00:00 UTC.
+METRIC_SCHEDULED_REPORTS_SQL = """
+WITH kept AS (
+  SELECT p.*, n.host FROM metric_points p JOIN node_settings n ON p.node_id = n.node_id
+  WHERE n.metrics_enabled AND p.value IS NOT NULL),
+gains AS (
+  SELECT node_id, host, name, kind, epoch_us(recorded_at) // 3600000000 + 1 AS hour,
+         sum(CASE WHEN kind = 'counter' THEN value ELSE 1 END) AS gain
+  FROM kept GROUP BY ALL),
+metrics AS (SELECT node_id, host, name, kind, min(hour) AS first_hour FROM gains GROUP BY ALL),
+last AS (SELECT epoch_us(TIMESTAMP '2026-03-04 00:00:00') // 3600000000 AS hour),
+due AS (SELECT m.*, unnest(range(m.first_hour, last.hour + 1)) AS hour FROM metrics m, last)
+SELECT make_timestamp(d.hour * 3600000000) AS report_at, d.node_id, d.host, d.name, d.kind,
+       sum(coalesce(g.gain, 0)) OVER (PARTITION BY d.node_id, d.host, d.name, d.kind ORDER BY d.hour)::BIGINT AS count,
+       coalesce(g.gain, 0)::BIGINT AS added
+FROM due d LEFT JOIN gains g ON g.hour = d.hour AND g.node_id = d.node_id AND g.host IS NOT DISTINCT FROM d.host
+     AND g.name IS NOT DISTINCT FROM d.name AND g.kind IS NOT DISTINCT FROM d.kind"""

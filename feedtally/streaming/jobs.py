@@ -11,6 +11,7 @@ the same checkpoint fails with :class:`InputClosed`.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -327,10 +328,11 @@ def word_totals_upsert(
 ) -> None:
     """Merge each delivery batch's word counts into the totals table at ``table``.
 
-    Each micro-batch appends its per-word counts and largest ``batch_no`` as
-    one epoch of the table; the table's rows are the per-word sum over epochs
-    (:func:`read_word_totals_table`).  A replayed epoch is skipped, so merging
-    is idempotent, and a restart resumes from the checkpoint.
+    Each micro-batch writes a new version of the table with one row per word:
+    the version before it, plus the batch's counts and largest ``batch_no``.
+    A replayed micro-batch finds its version written and changes nothing, and a
+    restart resumes from the checkpoint.  Only the newest version is read; older
+    ones can be removed.
     """
     tokens = token_stream(real_lines(line_stream(spark, input_dir, delay, files_per_trigger)))
 
@@ -338,21 +340,24 @@ def word_totals_upsert(
         delta = batch.groupBy("word").agg(
             F.count(F.lit(1)).alias("total"), F.max("batch_no").alias("last_batch")
         )
-        write_epoch(delta, table, epoch)
+        before = latest_before(spark, table, epoch, WORD_TOTAL)
+        merged = delta if before is None else delta.unionByName(before).groupBy("word").agg(
+            F.sum("total").alias("total"), F.max("last_batch").alias("last_batch")
+        )
+        write_epoch(merged, table, epoch)
 
     run_available_now(tokens.writeStream.foreachBatch(merge), checkpoint)
 
 
-WORD_DELTA = StructType(
+WORD_TOTAL = StructType(
     [StructField("word", StringType()), StructField("total", LongType()), StructField("last_batch", LongType())]
 )
 
 
 def read_word_totals_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current word totals: the sum of every merged batch, and the last batch that changed each word."""
-    return read_epochs(spark, table, WORD_DELTA).groupBy("word").agg(
-        F.sum("total").alias("total"), F.max("last_batch").alias("last_batch")
-    )
+    """The newest version: tokens of each word so far, and the last batch that changed it."""
+    newest = latest_before(spark, table, sys.maxsize, WORD_TOTAL)
+    return spark.createDataFrame([], WORD_TOTAL) if newest is None else newest
 
 
 # ---------------------------------------------------------------- requests, metrics
@@ -416,6 +421,28 @@ def read_metric_counters(spark: SparkSession, output: str) -> DataFrame:
     return latest_per_key(read_epochs(spark, output, COUNTER_TOTAL), ["name"])
 
 
+def stream_metric_minute_rollup(
+    spark: SparkSession, input_dir: str, nodes: DataFrame, output: str, checkpoint: str,
+    delay: str = DEFAULT_DELAY, files_per_trigger: int = 1,
+) -> None:
+    """Per minute, name and kind: observations of enabled nodes, their sum and extremes, written when the minute closes.
+
+    A minute closes ``delay`` after its end.  To close the last ones of a finite replay, deliver
+    :func:`feedtally.streaming.lines.point_end_marker`.
+    """
+    enabled = broadcast_if_small(nodes.where(F.col("metrics_enabled")).select("node_id"), 100_000)
+    points = read_stream(spark, input_dir, METRIC_POINTS, files_per_trigger).withWatermark("recorded_at", delay)
+    minutes = (
+        points.where(F.col("value").isNotNull())
+        .join(enabled, "node_id")
+        .groupBy(F.window("recorded_at", "1 minute").alias("w"), "name", "kind")
+        .agg(F.count(F.lit(1)).alias("observations"), F.sum("value").alias("total"),
+             F.min("value").alias("min"), F.max("value").alias("max"))
+        .select(F.col("w.start").alias("minute"), "name", "kind", "observations", "total", "min", "max")
+    )
+    run_available_now(_append_parquet(minutes, output), checkpoint)
+
+
 # ---------------------------------------------------------------- ingest
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators.text import filter_non_blank, tokenize
-from feedtally.sources.tables import LINE_FEED, TALLY_RECORDS, read_stream
+from feedtally.sources.tables import LINE_FEED, METRIC_POINTS, TALLY_RECORDS, read_stream
 
 DEFAULT_DELAY = "1 hour"
 END_TIME = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
@@ -31,6 +31,14 @@ def record_end_marker(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(None, END_TIME, None, END_TEXT, 0)], TALLY_RECORDS)
 
 
+def point_end_marker(spark: SparkSession, node_id: int) -> DataFrame:
+    """The end-of-input marker of an observation stream: a null ``point_id`` and a far-future time.
+
+    It names an enabled node, so that no filter or join that Spark moves below the watermark drops it.
+    """
+    return spark.createDataFrame([(None, END_TIME, node_id, END_TEXT, END_TEXT, 0)], METRIC_POINTS)
+
+
 def line_stream(
     spark: SparkSession,
     folder: str,
