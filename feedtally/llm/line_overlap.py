@@ -6,13 +6,16 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.llm.scratch import saved
+from feedtally.llm.words import mix
 
 _LINES = "split(text, '\\n', -1)"
+_STEP = 0x9E3779B97F4A7C15
 
 
 def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -57,16 +60,54 @@ def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
+def shortest_runs(words: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last lines of the shortest runs of ``min_words`` words from, and up to, each line.
+
+    Every line of a longer run is in one of these.  ``offsets`` says where the lines of each text
+    begin (plus the end); a run never crosses from one text into the next.
+    """
+    min_words, line = max(min_words, 1), np.arange(len(words))
+    total = np.append(0, np.cumsum(words, dtype=np.int64))
+    first = np.append(line, np.searchsorted(total, total[1:] - min_words, side="right") - 1)
+    last = np.append(np.searchsorted(total, total[:-1] + min_words) - 1, line)
+    inside = (first >= 0) & (last < len(words))
+    first, last = first[inside], last[inside]
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    return first[text[first] == text[last]], last[text[first] == text[last]]
+
+
+def run_hashes(lines: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of ``lines``, by differences of one running sum."""
+    power, inverse = (np.full(len(lines) + 1, x, np.uint64) for x in (_STEP, pow(_STEP, -1, 1 << 64)))
+    power[0] = inverse[0] = 1
+    power, inverse = np.multiply.accumulate(power), np.multiply.accumulate(inverse)
+    running = np.append(np.uint64(0), np.cumsum(mix(lines.view(np.uint64)) * power[:-1], dtype=np.uint64))
+    return mix((running[last + 1] - running[first]) * inverse[first] + (last - first).astype(np.uint64))
+
+
 def common_blocks(a: list[int], b: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
-    """Runs of lines of ``a`` (first, last) that stand together in ``b`` too and hold ``min_words``."""
-    pairs, blocks, start = aligned(a, b), [], 0
+    """Stretches of ``a`` (first, last) made of runs of ``min_words`` that stand together in ``b`` too.
+
+    Aligned runs are taken first.  An alignment uses a line once and keeps the order, so if shared
+    lines are left over, runs that ``b`` holds at any other place are looked up by their hash.
+    """
+    pairs, cut, start = aligned(a, b), np.zeros(len(a), bool), 0
     for n in range(1, len(pairs) + 1):
         if n == len(pairs) or pairs[n] != (pairs[n - 1][0] + 1, pairs[n - 1][1] + 1):
             first, last = pairs[start][0], pairs[n - 1][0]
             if sum(words[first : last + 1]) >= min_words:
-                blocks.append((first, last))
+                cut[first : last + 1] = True
             start = n
-    return blocks
+    shared = set(b)
+    if any(n and not done and x in shared for x, n, done in zip(a, words, cut.tolist())):
+        size = dict(zip(a, words))
+        runs = [shortest_runs(np.array(n), np.array([0, len(n)]), min_words) for n in (words, [size.get(x, 0) for x in b])]
+        mine, other = (run_hashes(np.array(x, np.int64), *run) for x, run in zip((a, b), runs))
+        found = np.isin(mine, other)
+        for first, last in zip(*(x[found].tolist() for x in runs[0])):
+            cut[first : last + 1] = True
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], cut, [False]]).astype(np.int8))).tolist()
+    return [(first, end - 1) for first, end in zip(edges[::2], edges[1::2])]
 
 
 def repeated_blocks(documents: DataFrame, min_words: int = 50) -> DataFrame:
