@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,13 +111,36 @@ def common_blocks(a: list[int], b: list[int], words: list[int], min_words: int)
     return [(first, end - 1) for first, end in zip(edges[::2], edges[1::2])]
 
 
+def _document_runs(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lists the different shortest runs of each document; none begins or ends with a blank line."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, words = (batch.column(c).flatten().to_numpy() for c in ("hashes", "words"))
+            offsets = np.append(0, np.cumsum(pc.list_value_length(batch.column("words")).to_numpy()))
+            first, last = shortest_runs(words, offsets, min_words)
+            filled = (words[first] > 0) & (words[last] > 0)
+            first, last = first[filled], last[filled]
+            found, text = run_hashes(hashes, first, last), np.searchsorted(offsets, first, side="right") - 1
+            order = np.lexsort((found, text))
+            found, text = found[order], text[order]
+            new = np.append(True, (found[1:] != found[:-1]) | (text[1:] != text[:-1]))[: len(found)]
+            at = pa.array(text[new])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(at), batch.column("key").take(at), pa.array(found[new].view(np.int64))], ["doc_id", "key", "run"]
+            )
+
+    return run
+
+
 def repeated_blocks(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """``key`` and ``blocks`` (first and last line numbers) for documents that repeat earlier ones.
 
-    ``key`` identifies a document by its id and text (``document_key``).  A line's owner is the
-    document with the smallest ``doc_id`` that has it.  Every other document with the line is
-    aligned with the owner, so that a line in a third of all documents costs one pair for each, and
-    the first copy of a passage is never part of a block.
+    ``key`` identifies a document by its id and text (``document_key``).  The shortest runs of lines
+    with ``min_words`` words are looked up by their hash.  A run's owner is the document with the
+    smallest ``doc_id`` that has it.  Every other document with the run is aligned with the owner,
+    so that a run in a third of all documents costs one pair for each, and the first copy of a
+    passage is never part of a block.
     """
     lines = saved(
         documents.where("doc_id is not null and text is not null")
@@ -128,9 +152,9 @@ def repeated_blocks(documents: DataFrame, min_words: int = 50) -> DataFrame:
         )
         .dropDuplicates(["key"])
     )
-    each = lines.select("doc_id", "key", F.explode(F.expr("array_distinct(filter(hashes, (x, i) -> words[i] > 0))")).alias("line"))
-    owners = each.groupBy("line").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n")).where("n > 1").select("line", "owner")
-    pairs = each.join(saved(owners), "line").where("owner < doc_id").select("key", "owner").distinct()
+    each = lines.select("doc_id", "key", "hashes", "words").mapInArrow(_document_runs(min_words), "doc_id long, key long, run long")
+    owners = each.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").select("run", "owner")
+    pairs = each.join(saved(owners), "run").where("owner < doc_id").select("key", "owner").distinct()
     pairs = saved(pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
