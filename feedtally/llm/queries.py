@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from feedtally.llm import bpe, language, secrets, toxicity
 from feedtally.llm.decontamination import contaminated
 from feedtally.llm.exact_duplicates import exact_duplicates
+from feedtally.llm.importance import resampled
+from feedtally.llm.lexical_search import ranked_documents
 from feedtally.llm.line_overlap import without_repeated_passages
 from feedtally.llm.near_duplicates import near_duplicates
 from feedtally.llm.pitman_yor import corpus_log_probabilities
+from feedtally.llm.vector_search import nearest
 from feedtally.session import checkpoint_root
 
 
@@ -101,3 +104,18 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
     scored = corpus_log_probabilities(table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learn")))
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw one in twenty documents, those with the benchmark's n-grams more often."""
+    return resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    return nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
