@@ -28,14 +28,10 @@ def repair_escaped_json(spark: SparkSession, root: str) -> DataFrame:
 def decrypt_responses(bodies: DataFrame, key: str = LOG_KEY, iv: str = LOG_IV, param: str = PARAM) -> DataFrame:
     """Add ``crypt`` (field ``crypt`` of the body) and the endpoint's ``response`` JSON.
 
-    The body must be one JSON object and nothing else.  Read inside brackets, text after the
-    object is an error instead of being passed over.
+    The body must be one JSON object and nothing else.
     """
-    listed = F.from_json(
-        F.concat(F.lit("["), "body", F.lit("]")), "array<struct<crypt: string>>", {"allowSingleQuotes": "false"}
-    )
-    is_object = F.col("body").rlike(r"^[ \t\r\n]*\{") & (F.size(listed) == 1)
-    crypt = F.when(is_object, F.get(listed, F.lit(0)).getField("crypt"))
+    is_object = F.col("body").rlike(r"^[ \t\r\n]*\{") & json_parses(F.col("body"))
+    crypt = F.when(is_object, F.from_json("body", "crypt string").getField("crypt"))
     plaintext = unseal(url_payload(F.col("crypt"), param), key, iv)
     return bodies.withColumn("crypt", crypt).withColumn(
         "response",

@@ -45,7 +45,7 @@ from feedtally.sources.tables import (
 )
 from feedtally.streaming import state as st
 from feedtally.streaming.lines import DEFAULT_DELAY, END_TIME, line_stream, real_lines, token_stream
-from feedtally.streaming.sinks import epoch_committed, latest_before, latest_per_key, read_epochs, write_epoch
+from feedtally.streaming.sinks import epoch_committed, latest_before, latest_per_key, note, noted, read_epochs, write_epoch
 
 LINE_ORDER = ["batch_no", "received_at", "line_id", "pos"]
 TALLY_ORDER = ["batch_no", "received_at", "record_id"]
@@ -67,8 +67,13 @@ class InputClosed(RuntimeError):
 def run_all_available_now(writers) -> None:
     """Start every ``(writer, checkpoint)`` at once, each processing what is available, and wait for all.
 
-    If one fails, the others are stopped and its error is raised.
+    If one fails, the others are stopped and its error is raised.  Rows that meet windows closed by an
+    end-of-input marker are in no window: this run fails, and leaves a note in the checkpoint, so that
+    later runs fail too instead of passing over the rows that are by then marked as read.
     """
+    spark = SparkSession.active()
+    for _, checkpoint in writers:
+        _refuse(noted(spark, f"{checkpoint}/rows-after-end"), checkpoint)
     queries = []
     try:
         for writer, checkpoint in writers:
@@ -78,18 +83,26 @@ def run_all_available_now(writers) -> None:
     finally:
         for query in queries:
             query.stop()
-    for query in queries:
-        _refuse_rows_after_end(query)
+        late = [checkpoint for query, (_, checkpoint) in zip(queries, writers) if _dropped_after_end(query)]
+        for checkpoint in late:
+            note(spark, f"{checkpoint}/rows-after-end")
+    _refuse(bool(late), *late[:1])
 
 
-def _refuse_rows_after_end(query) -> None:
+def _refuse(closed: bool, checkpoint: str = "") -> None:
+    if closed:
+        raise InputClosed(
+            f"rows were delivered after the end-of-input marker, when all windows of {checkpoint} had closed; "
+            "run the job over all deliveries with a new checkpoint and output"
+        )
+
+
+def _dropped_after_end(query) -> bool:
     closed = (END_TIME - dt.timedelta(days=366)).isoformat()
-    for progress in query.recentProgress:
-        if progress.eventTime.get("watermark", "") > closed and any(s.numRowsDroppedByWatermark for s in progress.stateOperators):
-            raise InputClosed(
-                "rows were delivered after the end-of-input marker, when all windows had closed; "
-                "run the job over all deliveries with a new checkpoint and output"
-            )
+    return any(
+        progress.eventTime.get("watermark", "") > closed and any(s.numRowsDroppedByWatermark for s in progress.stateOperators)
+        for progress in query.recentProgress
+    )
 
 
 def _append_parquet(df: DataFrame, output: str):

@@ -21,6 +21,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def noted(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`note` has left a file at ``path``."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def note(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path``."""
+    fs, p = _fs(spark, path)
+    fs.createNewFile(p)
+
+
 def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
     """Committed attempt folders below ``folder/epoch=N``."""
     fs, p = _fs(spark, folder)

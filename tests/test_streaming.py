@@ -154,8 +154,9 @@ def test_windows_refuse_lines_after_end_marker_and_totals_count_them(spark, scra
     jobs.stream_windows(spark, inp, f"{scratch_dir}/windows", f"{scratch_dir}/cp-windows", "tumbling")
     jobs.stream_word_count(spark, inp, f"{scratch_dir}/totals", f"{scratch_dir}/cp-totals")
     deliver(spark, inp, SECOND, LINE_FEED, int(time.time()) + 10)
-    with pytest.raises(jobs.InputClosed):
-        jobs.stream_windows(spark, inp, f"{scratch_dir}/windows", f"{scratch_dir}/cp-windows", "tumbling")
+    for _ in range(2):  # trying again must not pass over the refused lines
+        with pytest.raises(jobs.InputClosed):
+            jobs.stream_windows(spark, inp, f"{scratch_dir}/windows", f"{scratch_dir}/cp-windows", "tumbling")
     jobs.stream_word_count(spark, inp, f"{scratch_dir}/totals", f"{scratch_dir}/cp-totals")
     totals = {r.word: r.total for r in jobs.read_word_totals(spark, f"{scratch_dir}/totals").collect()}
     assert totals["a"] == 5 and totals["b"] == 2
