@@ -32,9 +32,13 @@ def nodes(spark: SparkSession, root: str) -> DataFrame:
 
 def recorded_points(spark: SparkSession, root: str) -> DataFrame:
     """Observations of enabled nodes with a value, tagged with the node's host."""
-    points = read_table(spark, root, "metric_points").where(F.col("value").isNotNull())
-    enabled = nodes(spark, root).where(F.col("metrics_enabled")).select("node_id", "host")
-    return points.join(enabled, "node_id")
+    return usable_points(read_table(spark, root, "metric_points"), read_table(spark, root, "node_settings"))
+
+
+def usable_points(points: DataFrame, node_table: DataFrame) -> DataFrame:
+    """Those of ``points`` that have a value and come from an enabled node, tagged with the node's host."""
+    enabled = broadcast_if_small(node_table, NODE_LIMIT).where(F.col("metrics_enabled")).select("node_id", "host")
+    return points.where(F.col("value").isNotNull()).join(enabled, "node_id")
 
 
 def _as_of_micros(as_of: dt.datetime) -> int:
@@ -253,6 +257,23 @@ def _uniform(seed_col: Column, seed: int) -> Column:
     return (F.pmod(h, F.lit(1 << 53)) + 1) / float(1 << 53)
 
 
+def recent_sample(points: DataFrame, size: int = RESERVOIR_SIZE, alpha: float = DECAY_ALPHA, seed: int = 17) -> DataFrame:
+    """The ``size`` observations of highest priority (column ``__prio``) of every (name, kind).
+
+    The priority depends on the observation alone, so the sample of several samples is the sample of
+    all their observations.  Each of ``SALTS`` parts of a name is cut down first.
+    """
+    t = F.unix_micros("recorded_at") / 1_000_000.0
+    keyed = points.withColumns({
+        "__prio": F.lit(alpha) * t - F.log(_uniform(F.col("point_id"), seed)),
+        "__salt": F.pmod(F.xxhash64("point_id"), F.lit(SALTS)),
+    })
+    for keys in (["name", "kind", "__salt"], ["name", "kind"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("__prio"), "point_id"))
+        keyed = keyed.withColumn("__rank", rank).where(F.col("__rank") <= size)
+    return keyed.drop("__rank", "__salt")
+
+
 def metric_sampled_quantiles(
     spark: SparkSession,
     root: str,
@@ -271,16 +292,7 @@ def metric_sampled_quantiles(
     the weight before it is at most ``q``.
     """
     points = recorded_points(spark, root).where(F.col("kind").isin("histogram", "timer"))
-    t = F.unix_micros("recorded_at") / 1_000_000.0
-    keyed = points.select(
-        "name", "kind", "value", t.alias("__t"),
-        (F.lit(alpha) * t - F.log(_uniform(F.col("point_id"), seed))).alias("__prio"),
-        F.pmod(F.xxhash64("point_id"), F.lit(SALTS)).alias("__salt"),
-    )
-    of_part = Window.partitionBy("name", "kind", "__salt").orderBy(F.col("__prio").desc())
-    keyed = keyed.withColumn("__rank", F.row_number().over(of_part)).where(F.col("__rank") <= size)
-    top = Window.partitionBy("name", "kind").orderBy(F.col("__prio").desc())
-    sample = keyed.withColumn("__rank", F.row_number().over(top)).where(F.col("__rank") <= size)
+    sample = recent_sample(points, size, alpha, seed).withColumn("__t", F.unix_micros("recorded_at") / 1_000_000.0)
     newest = F.max("__t").over(Window.partitionBy("name", "kind"))
     weighted = sample.withColumn("__w", F.exp(F.lit(alpha) * (F.col("__t") - newest)))
     by_value = Window.partitionBy("name", "kind").orderBy("value", "__prio").rowsBetween(
