@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedtally.functions.crypto import unseal, url_payload
 from feedtally.functions.json_records import ECHO_RECORD, bind_by_route, bind_echo, json_parses
 from feedtally.plans.requests import LOG_IV, LOG_KEY, PARAM
+from feedtally.session import new_folder
 from feedtally.sources.outputs import written
 from feedtally.sources.tables import read_table
 
@@ -80,12 +81,17 @@ def request_body_load_job(
     """
     bodies = read_table(spark, root, "request_bodies").select("body_id", "route", "body")
     fields = list(dict.fromkeys(field for record in records.values() for field in record))
-    bound = bodies.withColumn("__r", bind_by_route(F.col("route"), F.col("body"), records)).select(
+    return written(_bound(bodies, "body", records), output, "status", "record").select("body_id", "route", "status", *fields)
+
+
+def _bound(bodies: DataFrame, text: str, records: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """The rows of the load's table: fields read from column ``text``, and the body itself if they can't be."""
+    fields = dict.fromkeys(field for record in records.values() for field in record)
+    return bodies.withColumn("__r", bind_by_route(F.col("route"), F.col(text), records)).select(
         "body_id", "route", F.when(F.col("__r.status") != "ok", F.col("body")).alias("rejected_body"),
         *[F.col(f"__r.{field}").alias(field) for field in fields], F.col("__r.status").alias("status"),
         F.when(F.col("__r.status") != "no_record", F.col("route")).alias("record"),
     )
-    return written(bound, output, "status", "record").select("body_id", "route", "status", *fields)
 
 
 def read_loaded_bodies(spark: SparkSession, output: str, route: str, record: Mapping[str, str]) -> DataFrame:
@@ -94,6 +100,32 @@ def read_loaded_bodies(spark: SparkSession, output: str, route: str, record: Map
     return rows.select("body_id", *record)
 
 
+def malformed_body_recovery_job(
+    spark: SparkSession, root: str, records: Mapping[str, Mapping[str, str]] = BODY_RECORDS, loaded: str | None = None
+) -> DataFrame:
+    """Load those malformed bodies that fit their record once every backslash is removed.
+
+    ``loaded`` is the folder that :func:`request_body_load_job` has written; without one the load runs
+    first.  Recovered rows are added to the typed table of their route, unless an earlier run has
+    done so.  The quarantine keeps every body as it came.  Returns one row per malformed body with its
+    repaired text, its fields and a status: 'recovered', 'bad_field' or 'malformed'.
+    """
+    if loaded is None:
+        loaded = new_folder(spark, "results")
+        request_body_load_job(spark, root, records, loaded)
+    table = spark.read.schema(_bound(read_table(spark, root, "request_bodies"), "body", records).schema).parquet(loaded)
+    malformed = table.where("status = 'malformed'").select("body_id", "route", F.col("rejected_body").alias("body"))
+    repaired = malformed.withColumn("repaired", F.replace(F.col("body"), F.lit("\\"), F.lit("")))
+    # One written result, so that what is added and what is returned are the same rows.
+    bound = written(_bound(repaired, "repaired", records).drop("rejected_body").join(repaired.drop("route"), "body_id"))
+    recovered = bound.where("status = 'ok'").join(table.where("status = 'ok'").select("body_id"), "body_id", "anti")
+    rows = recovered.withColumn("rejected_body", F.lit(None).cast("string")).select(table.columns)
+    rows.write.mode("append").partitionBy("status", "record").parquet(loaded)
+    status = F.when(F.col("status") == "ok", "recovered").otherwise(F.col("status"))
+    fields = dict.fromkeys(field for record in records.values() for field in record)
+    return bound.select("body_id", "route", "repaired", status.alias("status"), *fields)
+
+
 def request_body_outcomes(spark: SparkSession, root: str, key: str = LOG_KEY, iv: str = LOG_IV) -> DataFrame:
     """Request bodies counted by route and outcome."""
     bodies = read_table(spark, root, "request_bodies").select("body_id", "route", "body")
