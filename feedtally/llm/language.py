@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from feedtally.llm.words import slices, text_bytes
 
 FEATURES = 1 << 13
+#: Texts counted at once; each takes a row of ``FEATURES`` numbers.
+SLICE_ROWS = 512
 GRAMS = (1, 2, 3)
 
 _LOWER = np.arange(256, dtype=np.uint32)
@@ -73,7 +75,7 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
         total = np.zeros(FEATURES + 1, np.int64)
         for batch in batches:
             total[-1] += batch.num_rows
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", max_rows=SLICE_ROWS):
                 for counts in gram_counts(part.column("text")):
                     total[:-1] += counts > 0
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(total)], ["feature", "n"])
@@ -89,8 +91,8 @@ def train(documents: DataFrame, rows_per_language: int = 1000, passes: int = 3,
 
     Document frequencies cover every labelled text.  The classifier is fitted on at most
     ``rows_per_language`` rows of each language, chosen by a hash of ``doc_id``; a fifth of them
-    only calibrates.  Rows with a null ``lang`` or ``text`` are left out.  Raises ``ValueError``
-    if no labelled row is left.
+    only calibrates.  Rows with a null ``lang`` or ``text`` are left out.  A model without any
+    labelled row knows no language: every text is ``und``.
     """
     labelled = documents.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     frequencies = _document_frequencies(labelled)
@@ -100,7 +102,7 @@ def train(documents: DataFrame, rows_per_language: int = 1000, passes: int = 3,
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", max_rows=SLICE_ROWS):
                 found = [(np.flatnonzero(c), c[c > 0]) for c in gram_counts(part.column("text"))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("lang"), part.column("nth"), *(pa.array([x[k] for x in found], pa.list_(pa.int32())) for k in (0, 1))],
@@ -114,7 +116,7 @@ def train(documents: DataFrame, rows_per_language: int = 1000, passes: int = 3,
         .toArrow().to_pylist()
     )
     if not rows:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel(["und"], idf, np.zeros((FEATURES, 1)), 1.0)
     rows.sort(key=lambda r: (r["nth"], r["lang"]))
     languages = sorted({r["lang"] for r in rows})
     vectors = []
@@ -177,7 +179,7 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", max_rows=SLICE_ROWS):
                 named, score = _guess(part.column("text"), model)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(named, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
@@ -194,7 +196,7 @@ def in_known_language(documents: DataFrame, model: LanguageModel, least_score: f
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", max_rows=SLICE_ROWS):
                 named, score = _guess(part.column("text"), model)
                 yield part.filter(pa.array((np.array(named) != "und") & (score >= least_score)))
 

@@ -7,15 +7,17 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.llm.scratch import saved
 from feedtally.llm.words import mix
 
 _LINES = "split(text, '\\n', -1)"
+FILTER_BITS = 1 << 25
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -177,7 +179,7 @@ def repeated_blocks(documents: DataFrame, min_words: int = 50) -> DataFrame:
     return saved(aligned_pairs.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks")))
 
 
-def document_key():
+def document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
@@ -191,12 +193,35 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> Data
     and text are one document and are cut alike.
     """
     blocks = repeated_blocks(documents, min_words).withColumnRenamed("key", "_key").withColumnRenamed("blocks", "_blocks")
-    joined = documents.withColumn("_key", document_key()).join(blocks, "_key", "left")
+    keyed, likely = documents.withColumn("_key", document_key()), _likely_among(blocks)
+    # Only texts that may have a block are dealt out to meet it; the others stay where they were read.
+    joined = keyed.where(likely(F.col("_key"))).join(blocks, "_key", "left")
     keep = f"filter({_LINES}, (x, i) -> not exists(_blocks, b -> i between b.first and b.last))"
-    cut = joined.withColumn("_kept", F.when(F.col("_blocks").isNotNull(), F.expr(keep)))
-    return cut.withColumns(
+    cut = joined.withColumn("_kept", F.when(F.col("_blocks").isNotNull(), F.expr(keep))).withColumns(
         {
             "removed_lines": F.when(F.col("_kept").isNull(), 0).otherwise(F.expr(f"size({_LINES}) - size(_kept)")),
             "text": F.coalesce(F.array_join("_kept", "\n"), "text"),
         }
-    ).drop("_key", "_blocks", "_kept")
+    )
+    whole = keyed.where(~likely(F.col("_key"))).withColumn("removed_lines", F.lit(0))
+    return whole.drop("_key").unionByName(cut.drop("_key", "_blocks", "_kept"))
+
+
+def _likely_among(blocks: DataFrame) -> Callable[[Column], Column]:
+    """A test that is true of all keys in ``blocks``, and of few others while those are under ``FILTER_BITS`` / 10.
+
+    It is one bit per remainder of a key, so its size is fixed.
+    """
+    place = F.pmod("_key", F.lit(FILTER_BITS)) + 1
+    words = blocks.groupBy(F.bitmap_bucket_number(place).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for n, part in words.collect():
+        bits[(n - 1) * len(part) : n * len(part)] = np.frombuffer(part, np.uint8)
+    shared = blocks.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def likely(keys: pd.Series) -> pd.Series:
+        at = keys.to_numpy() % FILTER_BITS
+        return pd.Series((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return likely

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents with the same text, looked up in a new digest index."""
-    found = exact_duplicates(table(spark, folder, "documents"), f"text_digests_{uuid.uuid4().hex}")
-    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+    """Groups of documents with the same text, looked up in a digest index that grows batch by batch.
+
+    The batch with the larger ids comes first, because of equal texts the largest id stays.
+    """
+    index = f"text_digests_{uuid.uuid4().hex}"
+    later, earlier = (exact_duplicates(batch, index) for batch in _halves(table(spark, folder, "documents")))
+    found = later.unionAll(earlier)
+    sizes = found.groupBy("digest").agg(F.count("*").alias("group_size"))
+    return found.drop("group_size").join(sizes, "digest").select(
+        "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
+    )
+
+
+def _halves(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents with ids above the median, and all others."""
+    middle = documents.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    above = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    return documents.where(above), documents.where(~above)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +63,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts per kind, all spans, and a digest of the basic ones."""
-    documents = table(spark, folder, "documents").select(F.col("doc_id").alias("path"), "text")
-    found = secrets.scan_versions(documents, f"{checkpoint_root(spark)}/secret-ledger-{uuid.uuid4().hex}")
+    """Secrets in every document: counts per kind, all spans, and a digest of the basic ones.
+
+    Two batches share a ledger, so a text of the first is not scanned again in the second.
+    """
+    ledger = f"{checkpoint_root(spark)}/secret-ledger-{uuid.uuid4().hex}"
+    batches = (batch.select(F.col("doc_id").alias("path"), "text") for batch in _halves(table(spark, folder, "documents")))
+    found = reduce(DataFrame.unionAll, [secrets.scan_versions(batch, ledger) for batch in batches])
     basic = [rule.kind for rule in (secrets.ASSIGN, secrets.ACCESS, secrets.HEX)]
 
     def count(kind: str) -> Column:

@@ -8,27 +8,50 @@ import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-_UNSEEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<(?:(!--)|(script|style|template|noscript)\b)", re.I)
 _BREAK = re.compile(
     r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|h[1-6]|tr|table|article|section|header|footer|nav|main|aside|title|blockquote|pre|form|figure)\b[^>]*>",
     re.I,
 )
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_LINK = r"""(?i)<a\b[^>]*?\bhref\s*=\s*["']([^"'<>]+)["']"""
-
-
-def plain_text(page: str | None) -> str:
-    """The readable text of an HTML page, one block element per line."""
-    text = _TAG.sub("", _BREAK.sub("\n", _UNSEEN.sub(" ", page or "")))
+_ANCHOR = re.compile(r"<a\s([^>]*)>", re.I)
+_HREF = re.compile(r"""(?<![\w-])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+
+
+def shown(page: str) -> str:
+    """The page without comments, scripts, styles and templates; one that never ends is left as it is."""
+    parts, start, at, endless = [], 0, 0, set()
+    while opened := _HIDDEN.search(page, at):
+        name, at = (opened[1] or opened[2]).lower(), opened.end()
+        if name in endless:
+            continue
+        closed = re.compile("-->" if name == "!--" else rf"</{name}\s*>", re.I).search(page, at)
+        if closed:
+            parts += [page[start : opened.start()], " "]
+            start = at = closed.end()
+        else:  # looked for once, or a page of open tags would be read once for each
+            endless.add(name)
+    return "".join([*parts, page[start:]])
+
+
+def read_page(page: str | None) -> tuple[str, list[str]]:
+    """The readable text of an HTML page, one block element per line, and the targets of its links."""
+    page = shown(page or "")
+    # Beyond the last ">" no tag ends, and looking for its end from every "<" would take long.
+    last = page.rfind(">") + 1
+    tags, rest = page[:last], page[last:]
+    found = (_HREF.search(anchor[1]) for anchor in _ANCHOR.finditer(tags))
+    links = [html.unescape(next(filter(None, link.groups()), "")).strip() for link in found if link]
+    text = _TAG.sub("", _BREAK.sub("\n", tags)) + rest
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
-    return "\n".join(line for line in lines if line)
+    return "\n".join(line for line in lines if line), list(dict.fromkeys(filter(None, links)))
 
 
-@F.pandas_udf(StringType())
-def _plain_text(pages: pd.Series) -> pd.Series:
-    return pages.map(plain_text)
+@F.pandas_udf(StructType().add("text", StringType()).add("links", ArrayType(StringType())))
+def _read_page(pages: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([read_page(page) for page in pages], columns=["text", "links"])
 
 
 def record_id(*parts: Column | str) -> Column:
@@ -62,12 +85,9 @@ def derivatives(responses: DataFrame) -> DataFrame:
     A null or empty payload gives an empty text.  Fields whose source is null are left out.
     Repeated responses give repeated records with the same ids.
     """
-    links = F.array_distinct(F.regexp_extract_all("payload", F.lit(_LINK), F.lit(1)))
     read = responses.select(
-        "record_id", "target_uri", "date", "http_headers", "payload_digest",
-        F.coalesce(links, F.array().cast("array<string>")).alias("links"),
-        _plain_text("payload").alias("text"),
-    ).withColumns({"text_id": record_id("record_id", F.lit("conversion")), "text_digest": sha256_digest("text")})
+        "record_id", "target_uri", "date", "http_headers", "payload_digest", _read_page("payload").alias("page")
+    ).select("*", "page.text", "page.links").drop("page").withColumns({"text_id": record_id("record_id", F.lit("conversion")), "text_digest": sha256_digest("text")})
     about = F.concat_ws(
         "\r\n",
         _fields(source_payload_digest="payload_digest", conversion_record="text_id", conversion_digest="text_digest"),

@@ -19,10 +19,14 @@ BLOCK_BYTES = 1 << 15
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the texts of each piece add up to ``max_bytes``, or to one longer text."""
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES, max_rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts of each piece add up to ``max_bytes``, or to one longer text.
+
+    With ``max_rows`` short texts count for their share of that number of rows.
+    """
     lengths = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(column))), 0)
-    piece = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64)) // max_bytes
+    lengths = lengths.to_numpy(zero_copy_only=False).astype(np.int64)
+    piece = np.cumsum(np.maximum(lengths, -(-max_bytes // max_rows)) if max_rows else lengths) // max_bytes
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
