@@ -1,8 +1,8 @@
 """Per-word totals kept in a state store that can start from a saved table.
 
-Words are grouped by a fixed hash bucket, but each has its own entry in the store, so a micro-batch
-reads and writes only the words that it holds.  The store is RocksDB, which keeps state larger than
-memory on local disk and uploads only changes.
+Words are grouped by a fixed hash bucket, and each bucket keeps the totals of its words as one value:
+the store is asked once per bucket and micro-batch, not once per word.  The store is RocksDB, which keeps
+state larger than memory on local disk and uploads only changes.
 """
 
 from __future__ import annotations
@@ -29,19 +29,20 @@ class RunningTotals(StatefulProcessor):
     """Every token with its word's stored total so far."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.totals = handle.getMapState("totals", "word string", "total long")
+        self.stored = handle.getValueState("totals", "words array<string>, totals array<long>")
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        for word, total in zip(initialState["word"], initialState["total"]):
-            self.totals.updateValue((word,), (int(total),))
+        row = initialState.iloc[0]
+        self.stored.update((list(row["words"]), [int(n) for n in row["totals"]]))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         tokens = pd.concat(list(rows), ignore_index=True).sort_values(LINE_ORDER, kind="stable")
+        words, totals = self.stored.get() if self.stored.exists() else ([], [])
+        before = dict(zip(words, totals))
         by_word = tokens.groupby("word", sort=False)
-        before = {word: (self.totals.getValue((word,)) or (0,))[0] for word in by_word.groups}
-        for word, n in by_word.size().items():
-            self.totals.updateValue((word,), (before[word] + int(n),))
-        tokens["total"] = tokens["word"].map(before).astype("int64") + by_word.cumcount() + 1
+        tokens["total"] = tokens["word"].map(before).fillna(0).astype("int64") + by_word.cumcount() + 1
+        before.update(tokens.groupby("word", sort=False)["total"].last().items())
+        self.stored.update((list(before), [int(n) for n in before.values()]))
         yield tokens[["line_id", "pos", "word", "total"]]
 
 
@@ -62,9 +63,10 @@ def stateful_word_count_from_totals(
     """
     tokens = token_stream(real_lines(line_stream(spark, input_dir, delay, files_per_trigger)), blank_filter=False)
     bucket = hash_bucket(F.col("word"), buckets).alias("bucket")
+    saved = totals.groupBy(bucket).agg(F.collect_list("word").alias("words"), F.collect_list("total").alias("totals"))
     running = tokens.select("*", bucket).groupBy("bucket").transformWithStateInPandas(
         statefulProcessor=RunningTotals(), outputStructType=RUNNING_LINE, outputMode="Append", timeMode="None",
-        initialState=totals.select("word", "total", bucket).groupBy("bucket"),
+        initialState=saved.groupBy("bucket"),
     )
     before = spark.conf.get(STORE)
     spark.conf.set(STORE, ROCKSDB)
