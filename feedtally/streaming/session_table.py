@@ -51,16 +51,16 @@ def joined_sessions(pieces: DataFrame) -> DataFrame:
     order = Window.partitionBy("kind", "word").orderBy("first", "until")
     before = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = pieces.withColumn("new", F.when(F.col("first") <= before, 0).otherwise(1)).withColumn("number", F.sum("new").over(order))
-    key = ["kind", "word", "number"]
-    sessions = numbered.groupBy(*key).agg(
+    sessions = numbered.groupBy("kind", "word", "number").agg(
         F.min("first").alias("first"), F.max("until").alias("until"), F.sum("total").alias("total"), F.max("last_batch").alias("last_batch")
     )
-    members = numbered.select("kind", "number", F.explode("words").alias("member")).distinct()
-    words = members.groupBy("kind", "number").agg(F.sort_array(F.collect_list("member")).alias("words"))
+    # Only sessions over all words, which have no word of their own, list the words in them.
+    members = numbered.where("word is null").select("number", F.explode("words").alias("member")).distinct()
+    words = members.groupBy("number").agg(F.sort_array(F.collect_list("member")).alias("words"))
+    overall = sessions.where("word is null").join(words, "number")
     hour = [F.floor(F.col(c) / HOUR_US).alias(name) for c, name in (("first", "slice"), ("until", "reach"))]
-    # Only sessions over all words have members.
-    return sessions.join(words, ["kind", "number"], "left").select(
-        "kind", "word", "first", "until", "total", "last_batch", F.when(F.col("word").isNull(), F.col("words")).alias("words"), *hour
+    return sessions.where("word is not null").withColumn("words", F.lit(None).cast("array<string>")).unionByName(overall).select(
+        "kind", "word", "first", "until", "total", "last_batch", "words", *hour
     )
 
 
