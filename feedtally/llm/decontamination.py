@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from feedtally.llm.words import hash_spans, mix, shingles, slices, text_bytes, word_spans
 
 WALKS = 16
-SAMPLES = 4
+SAMPLES = 16
 SAMPLE_SIZE = 2
 STRETCH = 3
 BLOCK_ITEMS = 20_000
@@ -56,14 +56,17 @@ def embed(windows: np.ndarray, walk: int) -> np.ndarray:
 
 
 def collides(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Which item-sized windows share a bit sample with the item under one of the walks."""
+    """Which item-sized windows share a bit sample with the item under one of the walks.
+
+    Steps after the end of a walk agree in all strings and so do not count.
+    """
     found = np.zeros(len(windows), bool)
     for walk in range(WALKS):
         strings = embed(np.vstack([item[None, :], windows[~found]]), walk)
         picks = np.random.default_rng(walk).integers(0, strings.shape[1], (SAMPLES, SAMPLE_SIZE))
         hit = np.zeros(len(strings) - 1, bool)
         for pick in picks:
-            hit |= (strings[1:, pick] == strings[0, pick]).all(axis=1)
+            hit |= ((strings[1:, pick] == strings[0, pick]) & (strings[0, pick] != 0)).all(axis=1)
         found[np.flatnonzero(~found)[hit]] = True
         if found.all():
             break
