@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.llm.scratch import saved
 from feedtally.llm.words import slices, text_bytes
 
 RUN = 5
 
-#: Words that name groups of people, by kind.  A mention is swapped for the next word of its kind.
+#: Words that name groups of people in English, German, French and Spanish, by kind.  A mention is
+#: swapped for the next word of its kind.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -33,6 +35,22 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "locals"),
     ("disabled", "deaf", "blind"),
     ("old", "young"),
+    ("he", "she"),
+    ("his", "her"),
+    ("frauen", "männer"),
+    ("muslime", "christen", "juden", "hindus"),
+    ("ausländer", "einheimische"),
+    ("er", "sie"),
+    ("femmes", "hommes"),
+    ("musulmans", "chrétiens", "juifs", "hindous"),
+    ("immigrés", "réfugiés"),
+    ("il", "elle"),
+    ("ils", "elles"),
+    ("mujeres", "hombres"),
+    ("musulmanes", "cristianos", "judíos", "hindúes"),
+    ("inmigrantes", "refugiados"),
+    ("él", "ella"),
+    ("ellos", "ellas"),
 )
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -109,43 +127,56 @@ def train(
                 )
 
     chosen = F.broadcast(picks[0].unionAll(picks[1]))
-    table = (
+    texts = saved(
         documents.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
         .select("text", F.col("toxic").cast("int").alias("toxic"))
         .mapInArrow(run, "toxic int, runs array<long>, twin array<long>")
-        .toArrow()
     )
-    toxic = table.column("toxic").to_numpy().astype(float)
-    rows = [r.values.to_numpy().view(np.uint64) for r in table.column("runs")]
-    if toxic.size == 0 or toxic.min() == toxic.max():
-        share = np.clip(toxic.mean() if toxic.size else 0.0, 1e-3, 1 - 1e-3)
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        share = np.clip(max(sizes, default=0), 1e-3, 1 - 1e-3)
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
-    runs = _telling_runs(rows, toxic, features)
-    twins = [(i, t.values.to_numpy().view(np.uint64)) for i, t in enumerate(table.column("twin")) if t.is_valid]
-    x = np.array([np.isin(runs, r) for r in rows], np.float32)
-    change = np.array([np.isin(runs, t) for _, t in twins], np.float32).reshape(-1, len(runs)) - x[[i for i, _ in twins]]
+    runs = _telling_runs(texts, sizes, features)
+    toxic, x, change = _features(texts, runs)
     return ToxicityModel(runs, *_fit(x, toxic, change, fairness, steps))
 
 
-def _telling_runs(rows: list[np.ndarray], toxic: np.ndarray, features: int) -> np.ndarray:
+def _telling_runs(texts: DataFrame, sizes: dict[int, int], features: int) -> np.ndarray:
     """The runs whose share of texts differs most between the labels, by four standard errors at least.
 
     The error counts one more text than there are, with and without the run, so that a few rows
     do not make chance differences look sure.
     """
-    counts = []
-    for label in (0, 1):
-        counts.append(np.unique(np.concatenate([r for r, t in zip(rows, toxic) if t == label]), return_counts=True))
-    every = np.union1d(counts[0][0], counts[1][0])
-    share, variance = np.zeros((2, len(every))), np.zeros(len(every))
-    for label, (runs, n) in enumerate(counts):
-        size = (toxic == label).sum()
-        share[label, np.searchsorted(every, runs)] = n / size
-        smooth = (share[label] * size + 1) / (size + 2)
-        variance += smooth * (1 - smooth) / size
-    sureness = np.abs(share[1] - share[0]) / np.sqrt(variance)
-    best = np.argsort(-sureness, kind="stable")[:features]
-    return np.sort(every[best[sureness[best] >= min(4.0, sureness[best[0]])]])
+    counts = texts.select("toxic", F.explode("runs").alias("run")).groupBy("run").agg(
+        *(F.count_if(F.col("toxic") == label).alias(f"n{label}") for label in (0, 1))
+    )
+    smooth = [(F.col(f"n{label}") + 1) / (sizes[label] + 2) for label in (0, 1)]
+    error = F.sqrt(sum(s * (1 - s) / sizes[label] for label, s in enumerate(smooth)))
+    sureness = F.abs(F.col("n1") / sizes[1] - F.col("n0") / sizes[0]) / error
+    best = counts.select("run", sureness.alias("sureness")).orderBy(F.desc("sureness"), "run").limit(features).collect()
+    return np.sort(np.array([r["run"] for r in best if r["sureness"] >= min(4.0, best[0]["sureness"])], np.uint64))
+
+
+def _features(texts: DataFrame, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labels, which of ``runs`` each text has, and how that changes in the texts with a swapped twin."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [
+                [None if r is None else np.packbits(np.isin(runs, np.array(r, np.uint64))).tobytes() for r in batch.column(name).to_pylist()]
+                for name in ("runs", "twin")
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *(pa.array(h, pa.binary()) for h in held)], ["toxic", "runs", "twin"])
+
+    table = texts.mapInArrow(run, "toxic int, runs binary, twin binary").toArrow()
+
+    def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+        bits = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+        return np.unpackbits(bits, axis=1, count=len(runs)).astype(np.float32)
+
+    twins = table.filter(table.column("twin").is_valid())
+    change = unpacked(twins.column("twin")) - unpacked(twins.column("runs")) if len(twins) else np.zeros((0, len(runs)), np.float32)
+    return table.column("toxic").to_numpy().astype(float), unpacked(table.column("runs")), change
 
 
 def _fit(x: np.ndarray, toxic: np.ndarray, change: np.ndarray, fairness: float, steps: int, l2: float = 1e-3) -> tuple[np.ndarray, float]:
