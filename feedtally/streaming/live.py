@@ -10,7 +10,8 @@ One read of the line stream feeds all four kinds in one stateful query: each
 token goes to a per-word tumbling window, an all-words tumbling window, a
 per-word session and an all-words session.  Per-word kinds are grouped by a
 hash bucket of the word; all-words kinds hold one group each, as an
-all-words window must see every token.
+all-words window must see every word.  Tokens are counted in each input
+partition first, so a group receives one row per partition and word.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -44,6 +46,8 @@ OPEN_WINDOWS = StructType(
      StructField("sets", ArrayType(ArrayType(StringType())))]
 )
 _COLUMNS = ["key", "start", "last", "count", "words"]
+#: Distinct words that a task holds before it hands their counts on.
+HELD_WORDS = 1 << 18
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -79,10 +83,24 @@ def _union(lists) -> list:
     return sorted(set().union(*lists))
 
 
+def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of one input partition with how often each occurs, ``n``."""
+    held = None
+    for batch in batches:
+        found = pa.table({"word": batch.column("word"), "n": np.ones(batch.num_rows, np.int64)})
+        counts = pa.concat_tables([found] if held is None else [held, found]).group_by("word").aggregate([("n", "sum")])
+        held = counts.select(["word", "n_sum"]).rename_columns(["word", "n"])
+        if len(held) > HELD_WORDS:
+            yield from held.to_batches()
+            held = None
+    if held is not None:
+        yield from held.to_batches()
+
+
 def _merge(windows: pd.DataFrame, pdf: pd.DataFrame, keyed: bool, session: bool, start: int, now: int) -> pd.DataFrame:
-    """Add this micro-batch's tokens (all arriving at ``now``) to the open windows."""
+    """Add this micro-batch's word counts (all arriving at ``now``) to the open windows."""
     keys = pdf["word"] if keyed else pd.Series("", index=pdf.index)
-    counts = keys.groupby(keys, sort=False).size()
+    counts = pdf["n"].groupby(keys, sort=False).sum()
     if keyed:
         words = [[] for _ in range(len(counts))]
     else:
@@ -103,7 +121,7 @@ def _merge(windows: pd.DataFrame, pdf: pd.DataFrame, keyed: bool, session: bool,
 
 
 def clock_windows(size_ms: int, keyed_gap_ms: int, global_gap_ms: int):
-    """State function for one (kind, bucket) group of tokens ``(kind, word)``.
+    """State function for one (kind, bucket) group of word counts ``(kind, word, n)``.
 
     State: the group's open windows as parallel arrays — key (the word, or ''
     for all-words kinds), start, last arrival, count and word set (all-words
@@ -168,7 +186,7 @@ def live_clock_windows(
     global_ms = int(round(seconds_of(global_gap) * 1000))
     tokens = tokenize(filter_non_blank(lines.select(line)), line=line, keep=[]).select("word")
     kinds = F.explode(F.array(*[F.lit(k) for k in KINDS])).alias("kind")
-    fanned = tokens.select(kinds, "word")
+    fanned = tokens.mapInArrow(partial_counts, "word string, n long").select(kinds, "word", "n")
     group = F.when(F.col("kind").isin("tumbling", "session"), hash_bucket(F.col("word"), buckets)).otherwise(
         F.lit(0).cast("long")
     )
@@ -180,24 +198,29 @@ def live_clock_windows(
     label = F.concat(F.col("kind"), window_label("", F.col("window_start"), F.col("window_end"), keys_text))
     return fired.withColumn("label", label)
 
-def run_until_drained(writer, checkpoint: str, trigger: str = "1 second", max_seconds: float = 900) -> None:
-    """Run a clock-driven query on a bounded input until every line is read and every window has fired."""
+
+def run_until_drained(writer, checkpoint: str, trigger: str = "1 second", idle_seconds: float = 300) -> None:
+    """Run a clock-driven query on a bounded input until every line is read and every window has fired.
+
+    It fails when for ``idle_seconds`` no line is read, the state does not change and no micro-batch runs.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
-    deadline = time.monotonic() + max_seconds
+    seen, since = None, time.monotonic()
     try:
-        while time.monotonic() < deadline:
+        while time.monotonic() - since < idle_seconds or query.status["isTriggerActive"]:
             query.awaitTermination(1)
             if query.exception() is not None:
                 raise RuntimeError(f"streaming query failed: {query.exception()}")
             progress = query.lastProgress
-            if (
-                progress
-                and progress["numInputRows"] == 0
-                and not query.status["isDataAvailable"]
-                and all(op["numRowsTotal"] == 0 for op in progress["stateOperators"])
-            ):
+            if not progress:
+                continue
+            held = [op["numRowsTotal"] for op in progress["stateOperators"]]
+            if progress["numInputRows"] == 0 and not query.status["isDataAvailable"] and not any(held):
                 return
-        raise TimeoutError(f"windows still open after {max_seconds} s")
+            state = held, progress["batchId"] if progress["numInputRows"] else None
+            if state != seen:
+                seen, since = state, time.monotonic()
+        raise TimeoutError(f"windows still open after {idle_seconds} s without progress")
     finally:
         query.stop()
 
