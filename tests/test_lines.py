@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from feedtally.plans import lines as L
@@ -24,3 +26,36 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
+
+
+def feed(spark, folder, rows):
+    """A line feed of ``(line_id, batch_no, second, line)`` rows below ``folder``."""
+    lines = spark.createDataFrame(rows, "line_id long, batch_no long, second long, line string")
+    lines.selectExpr(
+        "line_id", "'c' AS channel", "timestamp_seconds(second) AS sent_at", "timestamp_seconds(second) AS received_at",
+        "batch_no", "line",
+    ).write.parquet(f"{folder}/line_feed.parquet")
+    return folder
+
+
+def counted_so_far(rows):
+    totals, expected = {}, []
+    for batch, second, line_id, line in sorted({(b, s, i, l) for i, b, s, l in rows}):
+        for pos, word in enumerate(line.split(" ")):
+            totals[word] = totals.get(word, 0) + 1
+            expected.append((line_id, pos, word, totals[word]))
+    return sorted(expected)
+
+
+def word_keyed_exchanges(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"hashpartitioning\(word#[^)]*\)", plan.split("== Initial Plan ==")[-1])
+
+
+def test_running_totals_deal_out_lines_and_not_tokens(spark, scratch_dir):
+    # Nearly all lines are in one batch, which is cut by time; every fifth line is delivered twice.
+    rows = [(i, 7 if i % 40 else i * 100, i * 37 % 900, f"a b{i % 3} a") for i in range(400)]
+    root = feed(spark, scratch_dir, rows + rows[::5])
+    totals = L.running_word_totals(spark, root)
+    assert sorted(map(tuple, totals.collect())) == counted_so_far(rows)
+    assert len(word_keyed_exchanges(totals)) == 1  # the counts per piece
