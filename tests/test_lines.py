@@ -59,3 +59,10 @@ def test_running_totals_deal_out_lines_and_not_tokens(spark, scratch_dir):
     totals = L.running_word_totals(spark, root)
     assert sorted(map(tuple, totals.collect())) == counted_so_far(rows)
     assert len(word_keyed_exchanges(totals)) == 1  # the counts per piece
+
+
+def test_running_totals_without_blank_filter_deal_out_lines_and_not_tokens(spark, scratch_dir):
+    rows = [(i, i // 9, i * 37 % 900, "x  y" if i % 5 else " y x") for i in range(200)]
+    totals = L.bounded_word_running_totals(spark, feed(spark, scratch_dir, rows + rows[::4]))
+    assert sorted(map(tuple, totals.collect())) == counted_so_far(rows)
+    assert len(word_keyed_exchanges(totals)) == 1  # the counts per piece
