@@ -11,10 +11,12 @@ import datetime as dt
 import os
 import time
 
+import pyarrow as pa
 import pytest
 
 from feedtally.sources.tables import LINE_FEED, TALLY_RECORDS
 from feedtally.streaming import jobs
+from feedtally.streaming import state as st
 from feedtally.streaming.lines import end_marker
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -286,3 +288,29 @@ def test_weighted_record_windows_close_at_end_marker(spark, scratch_dir):
     got = {(int(r.window_start.timestamp() - T0.timestamp()), r.word): (r.total, r.records)
            for r in spark.read.parquet(out).collect()}
     assert got == {(0, "w"): (2 * big, 2), (0, "v"): (2, 1), (10, "w"): (-3, 1)}
+
+
+class Stored:
+    """The state of one group."""
+
+    exists = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def test_running_totals_pass_tokens_in_lists():
+    words = ["b" if i % 4 == 0 else "a" for i in range(25_000)]
+    tokens = pa.record_batch({"bucket": [0] * len(words), "word": words, "line_id": list(range(len(words)))[::-1]})
+    add, stored, found = st.bucket_running_totals("word", ["line_id"], None, ["line_id", "word"]), Stored(), []
+    for part in (tokens.slice(12_000), tokens.slice(0, 12_000)):
+        handed = [b.to_pandas() for b in st.lists_by_bucket(iter([part.slice(0, 5000), part.slice(5000)]))]
+        returned = list(add((0,), iter(handed), stored))
+        assert sum(map(len, handed)) == 1 and sum(map(len, returned)) == 2
+        found += [row for rows in returned for lists in rows.itertuples(index=False) for row in zip(*lists)]
+    totals, expected = {}, []
+    for line_id, word in enumerate(reversed(words)):
+        totals[word] = totals.get(word, 0) + 1
+        expected.append((line_id, word, totals[word]))
+    assert found == expected
+    assert dict(zip(*stored.get)) == totals
