@@ -12,6 +12,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -275,3 +276,25 @@ def test_malformed_bodies_are_recovered_once(spark, scratch_dir):
 def test_decrypt_answers_one_json_object_only(spark, body, fits):
     row = bodies.decrypt_responses(spark.createDataFrame([(body,)], "body string")).first()
     assert (row.crypt, row.response) == (("", '{"result":""}') if fits else (None, '{"result":null}'))
+
+
+def test_totals_from_a_saved_table_pass_tokens_in_lists():
+    class Value:
+        """A stored value that exists from the start."""
+
+        value = (["a"], [10])
+        exists = lambda self: True
+        get = lambda self: self.value
+
+        def update(self, value):
+            self.value = value
+
+    counter = kept.RunningTotals()
+    counter.stored = Value()
+    tokens = pd.DataFrame({
+        "bucket": [0, 0], "word": [["a", "b"], ["a"]], "batch_no": [[2, 1], [1]], "received_at": [[5, 5], [5]],
+        "line_id": [[3, 2], [1]], "pos": [[0, 0], [0]],
+    })
+    (rows,) = counter.handleInputRows((0,), iter([tokens]), None)
+    assert [list(lists) for lists in rows.iloc[0]] == [[1, 2, 3], [0, 0, 0], ["a", "b", "a"], [11, 1, 12]]
+    assert len(rows) == 1 and dict(zip(*counter.stored.value)) == {"a": 12, "b": 1}
