@@ -180,6 +180,27 @@ def test_windowed_job_totals_add_up(spark, scratch_dir, kind):
         assert result.where("label IS NULL").count() == 0
 
 
+def test_windowed_job_takes_in_waiting_deliveries_one_by_one(spark, scratch_dir):
+    inp, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
+    deliver(spark, inp, FIRST, LINE_FEED, 1_700_000_000)
+    deliver(spark, inp, SECOND, LINE_FEED, 1_700_000_100)
+    jobs.windowed_word_count_job(spark, inp, out, cp)  # two deliveries wait
+    for kind in ("running", *jobs.WINDOW_KINDS):
+        taken = [name for name in os.listdir(f"{cp}/{kind}/sources/0") if name.isdigit()]
+        assert len(taken) == 2, kind
+    end_marker(spark).coalesce(1).write.mode("append").parquet(inp)
+    jobs.windowed_word_count_job(spark, inp, out, cp)
+    result = jobs.read_windowed_word_count(spark, out)
+    got = {(r.line_id, r.pos): (r.word, r.total) for r in result.where("kind = 'running'").collect()}
+    assert got == running_brute(FIRST + SECOND, blank_filter=True)
+    totals = {r.kind: r.t for r in result.where("kind != 'running'").groupBy("kind").agg({"total": "sum"}).toDF("kind", "t").collect()}
+    assert totals == {kind: len(got) for kind in jobs.WINDOW_KINDS}
+    deliver(spark, inp, [line(9, 40.0, 3, "late")], LINE_FEED, int(time.time()) + 10)
+    for _ in range(2):
+        with pytest.raises(jobs.InputClosed):
+            jobs.windowed_word_count_job(spark, inp, out, cp)
+
+
 def test_live_clock_windows_fire_every_token_once(spark, scratch_dir):
     from pyspark.sql import functions as F
 
