@@ -149,10 +149,12 @@ def test_tumbling_windows_close_at_end_marker(spark, scratch_dir):
                    (10, ""): 1, (30, "b"): 1}
 
 
-@pytest.mark.parametrize("kind", ["tumbling"])
+@pytest.mark.parametrize("kind", ["tumbling", "roll-up"])
 def test_an_open_window_is_one_row_of_state_whatever_its_words(spark, scratch_dir, kind):
+    from feedtally.streaming.word_history import stream_window_rollup
+
     inp, out, cp = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/cp"
-    run = lambda: jobs.stream_windows(spark, inp, out, cp, kind)
+    run = {"tumbling": lambda: jobs.stream_windows(spark, inp, out, cp, "tumbling"), "roll-up": lambda: stream_window_rollup(spark, inp, out, cp)}[kind]
     rows = [line(k, k % 9, 1, f"w{k} w{k + 1} a") for k in range(40)]
     deliver(spark, inp, rows + rows[:5], LINE_FEED, 1_700_000_000)
     run()
@@ -160,7 +162,8 @@ def test_an_open_window_is_one_row_of_state_whatever_its_words(spark, scratch_di
     end_marker(spark).coalesce(1).write.mode("append").parquet(inp)
     run()
     run()  # nothing new: nothing doubled
-    assert spark.read.parquet(out).agg({"total": "sum"}).first()[0] == 3 * 40
+    levels = 1 if kind == "tumbling" else 3
+    assert spark.read.parquet(out).agg({"total": "sum"}).first()[0] == 3 * 40 * levels
 
 
 def test_windows_refuse_lines_after_end_marker_and_totals_count_them(spark, scratch_dir):
